@@ -1,7 +1,7 @@
 """Layered tables (bronze, silver, gold, mart, ...) in a shared folder.
 
 Publishing never deletes or overwrites files: each publication writes a new
-version folder ``<root>/<layer>/<table>/v=<run>`` and then points the catalog
+version folder ``<root>/<layer>/<table>/v=<version>`` and then points the catalog
 table ``<layer>.<table>`` at it (dropping an external table keeps its files).
 Readers therefore never see a half-written table, a failed write leaves the
 previous version in place, and a job that loses executors can be rerun.
@@ -35,7 +35,8 @@ class Lake:
         self.run_id = run_id or new_run_id()
 
     def location(self, layer: str, table: str) -> str:
-        return f"{self.root}/{layer}/{table}/v={self.run_id}"
+        """A new, unused version folder for ``layer.table``."""
+        return f"{self.root}/{layer}/{table}/v={new_run_id()}"
 
     def ensure_layer(self, layer: str) -> None:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
@@ -67,13 +68,14 @@ class Lake:
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(f"`{layer}`.`{table}`")
 
-    def listing(self, layer: str) -> DataFrame:
-        """Tables of a layer with their row counts: layer, table_name, row_count."""
-        names = sorted(r.tableName for r in self.spark.sql(f"SHOW TABLES IN `{layer}`").collect()
-                       if not r.isTemporary)
+    def listing(self, layer: str, names: Sequence[str] | None = None) -> DataFrame:
+        """Tables of a layer (or the named ones) with row counts: layer, table_name, row_count."""
+        present = sorted(r.tableName for r in self.spark.sql(f"SHOW TABLES IN `{layer}`").collect()
+                         if not r.isTemporary)
+        wanted = [n for n in present if names is None or n in set(names)]
         parts = [self.table(layer, n).agg(F.count(F.lit(1)).alias("row_count"))
                  .select(F.lit(layer).alias("layer"), F.lit(n).alias("table_name"), "row_count")
-                 for n in names]
+                 for n in wanted]
         if not parts:
             return self.spark.createDataFrame([], "layer string, table_name string, row_count bigint")
         out = parts[0]

@@ -53,18 +53,25 @@ def read_stage(spark: SparkSession, stage_dir: str) -> DataFrame:
 
 
 def lines_of_files(files: DataFrame, stage_dir: str) -> DataFrame:
-    """Explode whole-file text rows (batch or streaming) into stage lines."""
+    """Explode whole-file text rows (batch or streaming) into stage lines.
+
+    Besides the four stage columns this adds ``is_first`` (the line is the
+    first non-empty line of its file), computed inside the file's row, so
+    streaming queries need no aggregation to find a file's header.
+    """
     root = stage_dir.rstrip("/") + "/"
     path = F.col("_metadata.file_path")
     relative = F.regexp_replace(path, r"^.*?" + _quote_regex(_strip_scheme(root)), "")
     body = F.regexp_replace(F.col("value"), r"\n$", "")
+    lines = F.when(F.col("value") != "", F.split(body, "\n", -1)).otherwise(F.array().cast("array<string>"))
     files = files.select(
         relative.alias("file_path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.when(F.col("value") != "", F.split(body, "\n", -1)).otherwise(F.array()).alias("lines"),
-    )
-    return files.select("file_path", "landed_at", F.posexplode("lines").alias("pos", "line")) \
-        .select("file_path", "landed_at", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+        lines.alias("lines"),
+    ).withColumn("_first", F.array_position(F.transform("lines", lambda x: csv.strip_cr(x) != ""), True))
+    exploded = files.select("file_path", "landed_at", "_first", F.posexplode("lines").alias("pos", "line"))
+    return exploded.select("file_path", "landed_at", (F.col("pos") + 1).cast("bigint").alias("line_no"),
+                           "line", ((F.col("pos") + 1) == F.col("_first")).alias("is_first"))
 
 
 def _strip_scheme(path: str) -> str:
@@ -116,7 +123,13 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 
 def mark_first_lines(split: DataFrame) -> DataFrame:
-    """Adds ``is_first``: the line is the first non-empty line of its version."""
+    """Adds ``is_first``: the line is the first non-empty line of its version.
+
+    Lines read from files already carry the flag; otherwise the first line
+    number per version is aggregated and joined back.
+    """
+    if "is_first" in split.columns:
+        return split
     firsts = split.groupBy(*VERSION).agg(F.min("line_no").alias("_first_no"))
     return (split.join(firsts, list(VERSION), "left")
             .withColumn("is_first", F.col("line_no") == F.col("_first_no")).drop("_first_no"))
