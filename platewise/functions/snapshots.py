@@ -16,9 +16,12 @@ _PARTS = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})$"
 
 
 def export_token(export_file: Column) -> Column:
-    """The ``yyyyMMddTHHmmss`` token of an export path, null when absent."""
-    token = F.regexp_extract(export_file, _TOKEN, 1)
-    return F.when(token != "", token)
+    """The ``yyyyMMddTHHmmss`` token of an export path (empty text when absent).
+
+    An empty token sorts before every real one, so a path without a token
+    is only ever "newest" when no export carries one.
+    """
+    return F.regexp_extract(export_file, _TOKEN, 1)
 
 
 def token_instant(token: Column) -> Column:

@@ -1,20 +1,24 @@
 """Enrichment joins: orders, order lines and members with their lookups.
 
-Each fact table is joined once to a pre-joined dimension (restaurant with its
-cuisine and city; meal with its category and course) instead of walking a
-chain of joins over the facts.  All joins are left outer joins, so no fact
-row is dropped or repeated (dimension ids are unique); an unmatched fact
-keeps null dimension columns, including the dimension's own id.
-
-No join carries a broadcast hint: the planner broadcasts a side only when its
-measured size is under ``spark.sql.autoBroadcastJoinThreshold`` (file sizes
-at planning time, actual shuffle sizes under adaptive execution) and shuffles
+Each dimension table is joined directly to the facts (order -> restaurant,
+then the restaurant's cuisine and city).  All joins are left outer joins, so
+no fact row is dropped or repeated (dimension ids are unique); an unmatched
+fact keeps null dimension columns, including the dimension's own id.
+
+No join carries a broadcast hint: the planner broadcasts a table only when
+its size (file size at planning time, actual shuffle size under adaptive
+execution) is under ``spark.sql.autoBroadcastJoinThreshold``, and shuffles
 otherwise, with adaptive skew-join splitting for hot keys such as a
-restaurant that takes a large share of all orders.
+restaurant that takes a large share of all orders.  Joining each table on
+its own keeps those size estimates exact: a pre-joined dimension would be
+estimated as the product of its inputs and never broadcast, forcing a
+shuffle of every order.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,57 +29,73 @@ ORDERS_ENRICHED_COLUMNS = (
 MEMBER_COLUMNS = ("first_name", "surname", "sex", "email", "monthly_budget", "member_city")
 
 
+@dataclass(frozen=True)
+class RestaurantTables:
+    """The tables that describe a restaurant: itself, its cuisine and its city."""
+
+    restaurants: DataFrame
+    restaurant_types: DataFrame
+    cities: DataFrame
+
+
+@dataclass(frozen=True)
+class MealTables:
+    """The tables that describe a meal: itself, its food category and its course."""
+
+    meals: DataFrame
+    meal_types: DataFrame
+    serve_types: DataFrame
+
+
 def restaurant_dimension(restaurants: DataFrame, restaurant_types: DataFrame,
-                         cities: DataFrame) -> DataFrame:
-    """restaurant_id, restaurant_name, restaurant_type, restaurant_city, income_persentage."""
-    types = restaurant_types.select(F.col("id").alias("restaurant_type_id"), "restaurant_type")
-    places = cities.select(F.col("id").alias("city_id"), F.col("city").alias("restaurant_city"))
-    return (restaurants
-            .join(types, "restaurant_type_id", "left")
-            .join(places, "city_id", "left")
-            .select(F.col("id").alias("restaurant_id"), "restaurant_name", "restaurant_type",
-                    "restaurant_city", "income_persentage"))
-
-
-def _attach_restaurants(orders: DataFrame, dimension: DataFrame) -> DataFrame:
-    dim = dimension.withColumnRenamed("restaurant_id", "_restaurant")
-    joined = orders.join(dim, orders["restaurant_id"] == dim["_restaurant"], "left")
+                         cities: DataFrame) -> RestaurantTables:
+    return RestaurantTables(restaurants, restaurant_types, cities)
+
+
+def meal_dimension(meals: DataFrame, meal_types: DataFrame, serve_types: DataFrame) -> MealTables:
+    return MealTables(meals, meal_types, serve_types)
+
+
+def _attach_restaurants(orders: DataFrame, dim: RestaurantTables) -> DataFrame:
+    shops = dim.restaurants.select(
+        F.col("id").alias("_restaurant"), "restaurant_name", F.col("restaurant_type_id").alias("_type"),
+        F.col("city_id").alias("_city"), "income_persentage")
+    types = dim.restaurant_types.select(F.col("id").alias("_type"), "restaurant_type")
+    places = dim.cities.select(F.col("id").alias("_city"), F.col("city").alias("restaurant_city"))
+    joined = (orders.join(shops, orders["restaurant_id"] == shops["_restaurant"], "left")
+              .join(types, "_type", "left")
+              .join(places, "_city", "left"))
     return joined.drop("restaurant_id").withColumnRenamed("_restaurant", "restaurant_id")
 
 
-def enrich_orders(orders: DataFrame, dimension: DataFrame) -> DataFrame:
+def enrich_orders(orders: DataFrame, dim: RestaurantTables) -> DataFrame:
     """Current orders with restaurant name, cuisine and city (one row per order)."""
-    return _attach_restaurants(orders, dimension).select(*ORDERS_ENRICHED_COLUMNS)
+    return _attach_restaurants(orders, dim).select(*ORDERS_ENRICHED_COLUMNS)
 
 
-def orders_with_commission(orders: DataFrame, dimension: DataFrame) -> DataFrame:
+def orders_with_commission(orders: DataFrame, dim: RestaurantTables) -> DataFrame:
     """Enriched orders plus ``commission_earned`` = total_order * income_persentage.
 
     The product is exact (DECIMAL(28,8)) and null when the total, the rate or
     the restaurant is missing.
     """
-    joined = _attach_restaurants(orders, dimension)
+    joined = _attach_restaurants(orders, dim)
     return joined.select(
         *ORDERS_ENRICHED_COLUMNS,
         (F.col("total_order") * F.col("income_persentage")).alias("commission_earned"),
     )
 
 
-def meal_dimension(meals: DataFrame, meal_types: DataFrame, serve_types: DataFrame) -> DataFrame:
-    """meal_id, meal_name, price, hot_cold, meal_type, serve_type (text as stored)."""
-    kinds = meal_types.select(F.col("id").alias("meal_type_id"), "meal_type")
-    courses = serve_types.select(F.col("id").alias("serve_type_id"), "serve_type")
-    return (meals
-            .join(kinds, "meal_type_id", "left")
-            .join(courses, "serve_type_id", "left")
-            .select(F.col("id").alias("meal_id"), "meal_name", "price", "hot_cold",
-                    "meal_type", "serve_type"))
-
-
-def enrich_order_details(lines: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Current order lines with meal name, price, category and course."""
-    dim = dimension.withColumnRenamed("meal_id", "_meal")
-    joined = lines.join(dim, lines["meal_id"] == dim["_meal"], "left")
+def enrich_order_details(lines: DataFrame, dim: MealTables) -> DataFrame:
+    """Current order lines with meal name, price, category and course (text as stored)."""
+    menu = dim.meals.select(
+        F.col("id").alias("_meal"), "meal_name", "price", "hot_cold",
+        F.col("meal_type_id").alias("_kind"), F.col("serve_type_id").alias("_course"))
+    kinds = dim.meal_types.select(F.col("id").alias("_kind"), "meal_type")
+    courses = dim.serve_types.select(F.col("id").alias("_course"), "serve_type")
+    joined = (lines.join(menu, lines["meal_id"] == menu["_meal"], "left")
+              .join(kinds, "_kind", "left")
+              .join(courses, "_course", "left"))
     return joined.select(
         "order_detail_id", "order_id", F.col("_meal").alias("meal_id"), "meal_name",
         "price", "hot_cold", "meal_type", "serve_type",

@@ -6,7 +6,9 @@ needs a single partial/final aggregation instead of the expand-and-two-shuffle
 plan of a distinct aggregate.  Spending marts read the uploaded monthly
 totals with exact repeated rows counted once.
 
-Every mart sorts with a full tie-break (see :func:`ranked`).
+Every mart sorts with a full tie-break (see :func:`ranked`); ``ordered=False``
+returns the unsorted aggregate, which is what a job writes (sorting the
+written files would only add a range shuffle; readers sort the small result).
 """
 
 from __future__ import annotations
@@ -50,46 +52,46 @@ def _order_measures(with_average: bool) -> list:
     return measures
 
 
-def revenue_by_restaurant(orders_enriched: DataFrame) -> DataFrame:
+def revenue_by_restaurant(orders_enriched: DataFrame, ordered: bool = True) -> DataFrame:
     """Orders, revenue and mean order value per restaurant name, cuisine and city."""
     out = orders_enriched.groupBy(*RESTAURANT_GROUP).agg(*_order_measures(True))
-    return order(out, "revenue_by_restaurant")
+    return order(out, "revenue_by_restaurant") if ordered else out
 
 
-def revenue_by_cuisine(orders_enriched: DataFrame) -> DataFrame:
+def revenue_by_cuisine(orders_enriched: DataFrame, ordered: bool = True) -> DataFrame:
     """Orders, revenue and mean order value per cuisine."""
     out = orders_enriched.groupBy("restaurant_type").agg(*_order_measures(True))
-    return order(out, "revenue_by_cuisine")
+    return order(out, "revenue_by_cuisine") if ordered else out
 
 
-def revenue_by_city(orders_enriched: DataFrame) -> DataFrame:
+def revenue_by_city(orders_enriched: DataFrame, ordered: bool = True) -> DataFrame:
     """Orders and revenue per restaurant city."""
     out = orders_enriched.groupBy("restaurant_city").agg(*_order_measures(False))
-    return order(out, "revenue_by_city")
+    return order(out, "revenue_by_city") if ordered else out
 
 
-def revenue_by_hour(orders: DataFrame) -> DataFrame:
+def revenue_by_hour(orders: DataFrame, ordered: bool = True) -> DataFrame:
     """Orders and revenue per hour of day (``'09'``), from zero-padded times."""
     out = (orders.groupBy(hour_of_day(F.col("order_hour")).alias("hour_of_day"))
            .agg(*_order_measures(False)))
-    return order(out, "revenue_by_hour")
+    return order(out, "revenue_by_hour") if ordered else out
 
 
-def revenue_by_month(orders: DataFrame) -> DataFrame:
+def revenue_by_month(orders: DataFrame, ordered: bool = True) -> DataFrame:
     """Orders and revenue per calendar month (first day of the order date's month)."""
     out = (orders.groupBy(F.trunc("order_date", "month").alias("order_month"))
            .agg(*_order_measures(False)))
-    return order(out, "revenue_by_month")
+    return order(out, "revenue_by_month") if ordered else out
 
 
-def revenue_by_meal_type(order_details_enriched: DataFrame) -> DataFrame:
+def revenue_by_meal_type(order_details_enriched: DataFrame, ordered: bool = True) -> DataFrame:
     """Lines, menu-price revenue and mean price per food category and course."""
     out = order_details_enriched.groupBy("meal_type", "serve_type").agg(
         F.count(F.lit(1)).alias("times_ordered"),
         money_sum("price").alias("total_revenue"),
         money_mean_double("price").alias("avg_price"),
     )
-    return order(out, "revenue_by_meal_type")
+    return order(out, "revenue_by_meal_type") if ordered else out
 
 
 def member_budget_status(totals: DataFrame) -> DataFrame:
@@ -105,29 +107,29 @@ def member_budget_status(totals: DataFrame) -> DataFrame:
     )
 
 
-def top_spenders(totals: DataFrame) -> DataFrame:
+def top_spenders(totals: DataFrame, ordered: bool = True) -> DataFrame:
     """Lifetime spending, mean budget and overspent months per member, name and city."""
     out = totals.groupBy(*MEMBER_GROUP).agg(
         money_sum("total_expense").alias("lifetime_expense"),
         money_mean_double("monthly_budget").alias("avg_monthly_budget"),
         F.count_if(F.col("total_expense") > F.col("monthly_budget")).alias("months_overspent"),
     )
-    return order(out, "top_spenders")
+    return order(out, "top_spenders") if ordered else out
 
 
-def overspend_risk_segments(totals: DataFrame) -> DataFrame:
+def overspend_risk_segments(totals: DataFrame, ordered: bool = True) -> DataFrame:
     """How many members overspent in 0, 1, 2, ... months (any city or name)."""
     per_member = totals.groupBy("member_id").agg(
         F.count_if(F.col("total_expense") > F.col("monthly_budget")).alias("months_overspent"))
     out = per_member.groupBy("months_overspent").agg(F.count(F.lit(1)).alias("num_members"))
-    return order(out, "overspend_risk_segments")
+    return order(out, "overspend_risk_segments") if ordered else out
 
 
-def spending_by_city(totals: DataFrame) -> DataFrame:
+def spending_by_city(totals: DataFrame, ordered: bool = True) -> DataFrame:
     """Members, total expense and mean expense per member-month for each city text."""
     out = totals.groupBy("city").agg(
         F.count_distinct("member_id").alias("num_members"),
         money_sum("total_expense").alias("total_expense"),
         money_mean_double("total_expense").alias("avg_expense_per_member_month"),
     )
-    return order(out, "spending_by_city")
+    return order(out, "spending_by_city") if ordered else out

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.measures import ranked
 from platewise.functions.snapshots import export_token, token_instant
-from platewise.operators.snapshots import newest_token
+from platewise.operators.snapshots import export_tokens, in_export, newest_token, newest_tokens
 
 
 def top_k(df: DataFrame, measure: str, keys: Sequence[str], k: int = 10) -> DataFrame:
@@ -63,16 +63,18 @@ ORDER_VALUES = ("order_date", "order_hour", "member_id", "restaurant_id", "total
 def snapshot_changes(food_orders: DataFrame) -> DataFrame:
     """Orders inserted, deleted or updated between the two newest exports.
 
-    The two export tokens are scalar subqueries over the path column; both
+    The two newest export tokens come from the distinct export paths; both
     exports are reduced to one row per id and compared with a full outer
     join on the id (nulls compare equal).  Fewer than two exports: no rows.
     """
-    token = export_token(F.col("export_file"))
-    newest = newest_token(food_orders)
-    previous = food_orders.where(token < newest).select(F.max(token)).scalar()
+    tokens = newest_tokens(food_orders, 2)
+    schema = "order_id bigint, change_type string, old_total decimal(18,2), new_total decimal(18,2)"
+    if len(tokens) < 2:
+        return food_orders.sparkSession.createDataFrame([], schema)
+    newest, previous = tokens
 
     def side(instant, tag):
-        rows = food_orders.where(token == instant).dropDuplicates(["id"])
+        rows = food_orders.where(in_export(instant)).drop("export_file").distinct()
         return rows.select(F.col("id").alias("order_id"), F.lit(True).alias(f"in_{tag}"),
                            *[F.col(c).alias(f"{tag}_{c}") for c in ORDER_VALUES])
 
@@ -103,13 +105,16 @@ def late_orders(food_orders: DataFrame) -> DataFrame:
     """
     token = export_token(F.col("export_file"))
     newest = newest_token(food_orders)
+    if newest is None:
+        schema = "order_id bigint, order_date date, first_exported_at timestamp_ntz, missed_exports int"
+        return food_orders.sparkSession.createDataFrame([], schema)
     per_order = food_orders.groupBy("id").agg(
         F.min(token).alias("first_token"),
         F.max(token).alias("last_token"),
         F.max_by("order_date", token).alias("order_date"),
-    ).where((F.col("last_token") == newest) & F.col("order_date").isNotNull())
+    ).where((F.col("last_token") == F.lit(newest)) & F.col("order_date").isNotNull())
 
-    exports = food_orders.select(token.alias("token")).where(F.col("token").isNotNull()).distinct()
+    exports = export_tokens(food_orders).where(F.col("token") != "")
     instants = exports.select("token", token_instant(F.col("token")).alias("instant"))
     # Exports strictly before each export instant.
     ranks = instants.alias("a").join(instants.alias("b"), F.col("b.instant") < F.col("a.instant"), "left") \

@@ -5,11 +5,15 @@ each under a new export folder, so the newest export *is* the current table:
 an order missing from it was deleted and a changed total is a correction.
 Reading every export would count an order once per export.
 
-The newest export is found with a scalar subquery over the export path column
-alone (a narrow scan), and the rows are then filtered to it before any
-shuffle.  Repeated rows are exact copies by contract, so one row per key is
-kept with an aggregate (``dropDuplicates``), which collapses copies map-side
-before the shuffle; a hot key therefore never lands whole in one task.
+The newest export is found from the distinct export paths (a narrow scan of
+one dictionary-encoded column whose few distinct values reach the regex),
+and only that one token comes back to the driver.  The rows are then
+filtered with a literal predicate: ``contains('_<token>/')`` is pushed down
+to Parquet, whose dictionary filter skips every row group of older exports,
+and the exact token comparison runs on what is left.  Repeated rows are
+exact copies, so one row per key is kept with ``distinct()``: a hash
+aggregate that collapses copies map-side before the shuffle, so a hot group
+of copies never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -22,42 +26,70 @@ from pyspark.sql import functions as F
 from platewise.functions.snapshots import export_token
 
 
-def newest_token(exports: DataFrame, path_col: str = "export_file") -> Column:
-    """Scalar subquery: the newest export token in ``exports``."""
-    return exports.select(F.max(export_token(F.col(path_col)))).scalar()
+def export_tokens(exports: DataFrame, path_col: str = "export_file") -> DataFrame:
+    """Distinct export tokens (one row per export)."""
+    paths = exports.select(path_col).distinct()
+    return paths.select(export_token(F.col(path_col)).alias("token")).distinct()
+
+
+def newest_tokens(exports: DataFrame, n: int = 1, path_col: str = "export_file") -> list[str]:
+    """The ``n`` newest export tokens, newest first (fewer if there are fewer exports)."""
+    rows = export_tokens(exports, path_col).orderBy(F.col("token").desc()).limit(n).collect()
+    return [r["token"] for r in rows]
+
+
+def in_export(token: str, path_col: str = "export_file") -> Column:
+    """Rows of the export named by ``token`` (pushdown-friendly, then exact)."""
+    path = F.col(path_col)
+    return path.contains(f"_{token}/") & (export_token(path) == F.lit(token))
+
+
+def newest_token(exports: DataFrame, path_col: str = "export_file") -> str | None:
+    tokens = newest_tokens(exports, 1, path_col)
+    return tokens[0] if tokens else None
 
 
 def newest_export(exports: DataFrame, path_col: str = "export_file") -> DataFrame:
     """The rows of the newest export only, as stored (copies kept)."""
-    return exports.where(export_token(F.col(path_col)) == newest_token(exports, path_col))
+    token = newest_token(exports, path_col)
+    if token is None:
+        return exports.limit(0)
+    if token == "":
+        return exports.where(export_token(F.col(path_col)) == "")
+    return exports.where(in_export(token, path_col))
 
 
 def once_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, for inputs whose same-key rows are exact copies."""
-    return df.dropDuplicates(list(keys))
+    """One row per key, for inputs whose same-key rows are exact copies.
+
+    ``distinct()`` is exact for such inputs and runs as a hash aggregate
+    (keeping one of several differing rows would need a sort-based one).
+    """
+    return df.distinct()
 
 
 def current_orders(food_orders: DataFrame) -> DataFrame:
     """Current orders: the newest export, one row per order id, values as stored."""
-    rows = once_per_key(newest_export(food_orders), ["id"])
-    return rows.select(
+    rows = newest_export(food_orders).select(
         F.col("id").alias("order_id"), "order_date", "order_hour",
         "member_id", "restaurant_id", "total_order",
     )
+    return once_per_key(rows, ["order_id"])
 
 
 def current_order_details(order_details: DataFrame) -> DataFrame:
     """Current order lines: the newest export, one row per line id."""
-    rows = once_per_key(newest_export(order_details), ["id"])
-    return rows.select(F.col("id").alias("order_detail_id"), "order_id", "meal_id")
+    rows = newest_export(order_details).select(F.col("id").alias("order_detail_id"), "order_id", "meal_id")
+    return once_per_key(rows, ["order_detail_id"])
 
 
 def current_members(members: DataFrame) -> DataFrame:
     """One row per member id of the uploaded member file."""
-    return once_per_key(members, ["id"]).select(
+    rows = members.select(
         F.col("id").alias("member_id"), "first_name", "surname", "sex",
         "email", "city_id", "monthly_budget",
     )
+    return once_per_key(rows, ["member_id"])
 
 
 MEMBER_TOTALS_KEY = ("member_id", "year", "month")

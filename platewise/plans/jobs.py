@@ -112,8 +112,8 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """References without a parent across the eight foreign keys."""
     raw = RawTables(spark, root)
-    orders = snapshots.once_per_key(snapshots.newest_export(raw.food_orders), ["id"])
-    lines = snapshots.once_per_key(snapshots.newest_export(raw.order_details), ["id"])
+    orders = snapshots.once_per_key(snapshots.newest_export(raw.food_orders).drop("export_file"), ["id"])
+    lines = snapshots.once_per_key(snapshots.newest_export(raw.order_details).drop("export_file"), ["id"])
     restaurants, meals = raw.restaurants, raw.meals
     return quality.foreign_key_report([
         ("restaurants", restaurants, "restaurant_type_id", raw.restaurant_types),
@@ -181,25 +181,26 @@ def member_totals_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 # --- marts ----------------------------------------------------------------------
 
 def _mart(spark: SparkSession, df: DataFrame, report: str) -> DataFrame:
+    """Publish an unsorted mart; only the small stored result is sorted."""
     return marts.order(_publish(spark, df, "mart", report), report)
 
 
 def mart_revenue_by_restaurant(spark: SparkSession, root: str) -> DataFrame:
     """Orders, revenue and mean order value per restaurant name, cuisine and city."""
     raw = RawTables(spark, root)
-    return _mart(spark, marts.revenue_by_restaurant(frames.orders_enriched(raw)), "revenue_by_restaurant")
+    return _mart(spark, marts.revenue_by_restaurant(frames.orders_enriched(raw), ordered=False), "revenue_by_restaurant")
 
 
 def mart_revenue_by_cuisine(spark: SparkSession, root: str) -> DataFrame:
     """Orders, revenue and mean order value per cuisine."""
     raw = RawTables(spark, root)
-    return _mart(spark, marts.revenue_by_cuisine(frames.orders_enriched(raw)), "revenue_by_cuisine")
+    return _mart(spark, marts.revenue_by_cuisine(frames.orders_enriched(raw), ordered=False), "revenue_by_cuisine")
 
 
 def mart_revenue_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Orders and revenue per restaurant city."""
     raw = RawTables(spark, root)
-    return _mart(spark, marts.revenue_by_city(frames.orders_enriched(raw)), "revenue_by_city")
+    return _mart(spark, marts.revenue_by_city(frames.orders_enriched(raw), ordered=False), "revenue_by_city")
 
 
 def mart_revenue_by_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -209,19 +210,19 @@ def mart_revenue_by_hour(spark: SparkSession, root: str) -> DataFrame:
     restaurant join (a left join never changes the order rows).
     """
     raw = RawTables(spark, root)
-    return _mart(spark, marts.revenue_by_hour(frames.orders(raw)), "revenue_by_hour")
+    return _mart(spark, marts.revenue_by_hour(frames.orders(raw), ordered=False), "revenue_by_hour")
 
 
 def mart_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Orders and revenue per calendar month (no restaurant join needed)."""
     raw = RawTables(spark, root)
-    return _mart(spark, marts.revenue_by_month(frames.orders(raw)), "revenue_by_month")
+    return _mart(spark, marts.revenue_by_month(frames.orders(raw), ordered=False), "revenue_by_month")
 
 
 def mart_revenue_by_meal_type(spark: SparkSession, root: str) -> DataFrame:
     """Lines, menu-price revenue and mean price per food category and course."""
     raw = RawTables(spark, root)
-    return _mart(spark, marts.revenue_by_meal_type(frames.order_details_enriched(raw)), "revenue_by_meal_type")
+    return _mart(spark, marts.revenue_by_meal_type(frames.order_details_enriched(raw), ordered=False), "revenue_by_meal_type")
 
 
 def mart_member_budget_status(spark: SparkSession, root: str) -> DataFrame:
@@ -233,55 +234,56 @@ def mart_member_budget_status(spark: SparkSession, root: str) -> DataFrame:
 def mart_top_spenders(spark: SparkSession, root: str) -> DataFrame:
     """Members ranked by lifetime spending with mean budget and months overspent."""
     raw = RawTables(spark, root)
-    return _mart(spark, marts.top_spenders(frames.member_totals(raw)), "top_spenders")
+    return _mart(spark, marts.top_spenders(frames.member_totals(raw), ordered=False), "top_spenders")
 
 
 def mart_overspend_risk_segments(spark: SparkSession, root: str) -> DataFrame:
     """Members per number of overspent months."""
     raw = RawTables(spark, root)
-    return _mart(spark, marts.overspend_risk_segments(frames.member_totals(raw)), "overspend_risk_segments")
+    return _mart(spark, marts.overspend_risk_segments(frames.member_totals(raw), ordered=False), "overspend_risk_segments")
 
 
 def mart_spending_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Member spending per city as written in the uploaded totals."""
     raw = RawTables(spark, root)
-    return _mart(spark, marts.spending_by_city(frames.member_totals(raw)), "spending_by_city")
+    return _mart(spark, marts.spending_by_city(frames.member_totals(raw), ordered=False), "spending_by_city")
 
 
 # --- gold -----------------------------------------------------------------------
 
 def _gold(spark: SparkSession, df: DataFrame, report: str) -> DataFrame:
+    """Publish an unsorted gold table; only the stored result is sorted."""
     return gold.order(_publish(spark, df, "gold", report), report)
 
 
 def gold_revenue_by_cuisine(spark: SparkSession, root: str) -> DataFrame:
     """Orders, revenue, commission and mean order value per cuisine."""
     raw = RawTables(spark, root)
-    return _gold(spark, gold.revenue_by_cuisine(frames.orders_commission(raw)), "revenue_by_cuisine")
+    return _gold(spark, gold.revenue_by_cuisine(frames.orders_commission(raw), ordered=False), "revenue_by_cuisine")
 
 
 def gold_revenue_by_restaurant(spark: SparkSession, root: str) -> DataFrame:
     """Orders, revenue, commission and mean order value per restaurant group."""
     raw = RawTables(spark, root)
-    return _gold(spark, gold.revenue_by_restaurant(frames.orders_commission(raw)), "revenue_by_restaurant")
+    return _gold(spark, gold.revenue_by_restaurant(frames.orders_commission(raw), ordered=False), "revenue_by_restaurant")
 
 
 def gold_revenue_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Orders, revenue and commission per restaurant city."""
     raw = RawTables(spark, root)
-    return _gold(spark, gold.revenue_by_city(frames.orders_commission(raw)), "revenue_by_city")
+    return _gold(spark, gold.revenue_by_city(frames.orders_commission(raw), ordered=False), "revenue_by_city")
 
 
 def gold_top_spenders(spark: SparkSession, root: str) -> DataFrame:
     """Lifetime spending, mean spending ratio and overspent months per member group."""
     raw = RawTables(spark, root)
-    return _gold(spark, gold.top_spenders(frames.member_spending(raw)), "top_spenders")
+    return _gold(spark, gold.top_spenders(frames.member_spending(raw), ordered=False), "top_spenders")
 
 
 def gold_spending_by_city(spark: SparkSession, root: str) -> DataFrame:
     """Spending, mean budget, mean spending ratio and overspent member-months per city."""
     raw = RawTables(spark, root)
-    return _gold(spark, gold.spending_by_city(frames.member_spending(raw)), "spending_by_city")
+    return _gold(spark, gold.spending_by_city(frames.member_spending(raw), ordered=False), "spending_by_city")
 
 
 def top10_restaurants(spark: SparkSession, root: str) -> DataFrame:

@@ -65,11 +65,11 @@ GOLD_TABLES = ("revenue_by_cuisine", "revenue_by_restaurant", "revenue_by_city",
 def gold_frames(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     commission, spending = silver["orders_with_commission"], silver["member_spending"]
     return {
-        "revenue_by_cuisine": gold.revenue_by_cuisine(commission),
-        "revenue_by_restaurant": gold.revenue_by_restaurant(commission),
-        "revenue_by_city": gold.revenue_by_city(commission),
-        "top_spenders": gold.top_spenders(spending),
-        "spending_by_city": gold.spending_by_city(spending),
+        "revenue_by_cuisine": gold.revenue_by_cuisine(commission, ordered=False),
+        "revenue_by_restaurant": gold.revenue_by_restaurant(commission, ordered=False),
+        "revenue_by_city": gold.revenue_by_city(commission, ordered=False),
+        "top_spenders": gold.top_spenders(spending, ordered=False),
+        "spending_by_city": gold.spending_by_city(spending, ordered=False),
     }
 
 
@@ -84,16 +84,16 @@ def publish_gold(lake: Lake, frames: dict[str, DataFrame]) -> DataFrame:
 def mart_frames(staging: dict[str, DataFrame], totals: DataFrame) -> dict[str, DataFrame]:
     orders, lines = staging["orders_enriched"], staging["order_details_enriched"]
     return {
-        "revenue_by_restaurant": marts.revenue_by_restaurant(orders),
-        "revenue_by_cuisine": marts.revenue_by_cuisine(orders),
-        "revenue_by_city": marts.revenue_by_city(orders),
-        "revenue_by_hour": marts.revenue_by_hour(orders),
-        "revenue_by_meal_type": marts.revenue_by_meal_type(lines),
-        "revenue_by_month": marts.revenue_by_month(orders),
+        "revenue_by_restaurant": marts.revenue_by_restaurant(orders, ordered=False),
+        "revenue_by_cuisine": marts.revenue_by_cuisine(orders, ordered=False),
+        "revenue_by_city": marts.revenue_by_city(orders, ordered=False),
+        "revenue_by_hour": marts.revenue_by_hour(orders, ordered=False),
+        "revenue_by_meal_type": marts.revenue_by_meal_type(lines, ordered=False),
+        "revenue_by_month": marts.revenue_by_month(orders, ordered=False),
         "member_budget_status": marts.member_budget_status(totals),
-        "top_spenders": marts.top_spenders(totals),
-        "overspend_risk_segments": marts.overspend_risk_segments(totals),
-        "spending_by_city": marts.spending_by_city(totals),
+        "top_spenders": marts.top_spenders(totals, ordered=False),
+        "overspend_risk_segments": marts.overspend_risk_segments(totals, ordered=False),
+        "spending_by_city": marts.spending_by_city(totals, ordered=False),
     }
 
 
