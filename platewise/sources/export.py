@@ -41,7 +41,13 @@ def export_snapshot(df: DataFrame, root: str, table: str, at: _dt.datetime) -> t
     return folder, int(seen.get["rows"])
 
 
+# Reading: an unquoted empty field is null and a quoted empty field ("") is
+# empty text.  The reader's null token is set to a character that never
+# occurs in the data, so only truly empty fields become null.
+READ_NULL_TOKEN = "\u0000"
+
+
 def read_snapshot(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read an export back by header with the table's schema."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("enforceSchema", "false")
-            .option("mode", "FAILFAST").csv(folder))
+    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", READ_NULL_TOKEN)
+            .option("enforceSchema", "false").option("mode", "FAILFAST").csv(folder))
