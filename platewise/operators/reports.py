@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.measures import ranked
@@ -96,12 +96,13 @@ def late_orders(food_orders: DataFrame) -> DataFrame:
     """Current orders first exported only after exports that should have held them.
 
     An export misses an order when its instant falls on or after the day
-    after the order date and before the order's first export.  Per order the
-    first and last export are one aggregation over every export (partial
-    aggregation map-side); the number of exports before a given instant is a
-    rank over the distinct export instants, a table with one row per export
-    run.  Exports before a day boundary are counted once per distinct order
-    date, so no order is ever paired with every export.
+    after the order date and before the order's first export.  Per order,
+    the first and last export and the current order date are one
+    aggregation over every export (partial aggregation map-side).  The
+    number of exports before an instant comes from one running count over
+    the export instants merged with the day cutoffs in time order: a table
+    with one row per export run and per distinct order date, bounded by the
+    calendar rather than by the data.  No order is paired with any export.
     """
     token = export_token(F.col("export_file"))
     newest = newest_token(food_orders)
@@ -115,16 +116,20 @@ def late_orders(food_orders: DataFrame) -> DataFrame:
     ).where((F.col("last_token") == F.lit(newest)) & F.col("order_date").isNotNull())
 
     exports = export_tokens(food_orders).where(F.col("token") != "")
-    instants = exports.select("token", token_instant(F.col("token")).alias("instant"))
-    # Exports strictly before each export instant.
-    ranks = instants.alias("a").join(instants.alias("b"), F.col("b.instant") < F.col("a.instant"), "left") \
-        .groupBy(F.col("a.token").alias("first_token")).agg(F.count("b.instant").alias("before_first"))
-    # Exports strictly before the day after each order date.
-    days = per_order.select("order_date").distinct()
-    cutoffs = days.join(instants, F.col("instant") < F.date_add("order_date", 1).cast("timestamp_ntz"), "left") \
-        .groupBy("order_date").agg(F.count("instant").alias("before_cutoff"))
-
-    scored = per_order.join(ranks, "first_token").join(cutoffs, "order_date")
+    marks = exports.select(token_instant(F.col("token")).alias("at"), F.lit(1).alias("is_export"),
+                           F.col("token").alias("first_token"), F.lit(None).cast("date").alias("order_date"))
+    cutoffs = per_order.select("order_date").distinct().select(
+        F.date_add("order_date", 1).cast("timestamp_ntz").alias("at"), F.lit(0).alias("is_export"),
+        F.lit(None).cast("string").alias("first_token"), "order_date")
+    # At equal instants a cutoff sorts first, so it counts only earlier exports.
+    timeline = Window.orderBy("at", "is_export").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = marks.unionByName(cutoffs).withColumn("exports_so_far", F.sum("is_export").over(timeline))
+    before_first = counted.where(F.col("is_export") == 1).select(
+        "first_token", (F.col("exports_so_far") - 1).alias("before_first"))
+    before_cutoff = counted.where(F.col("is_export") == 0).select(
+        "order_date", F.col("exports_so_far").alias("before_cutoff"))
+
+    scored = per_order.join(before_first, "first_token").join(before_cutoff, "order_date")
     missed = F.greatest(F.col("before_first") - F.col("before_cutoff"), F.lit(0))
     return (scored.select(F.col("id").alias("order_id"), "order_date",
                           token_instant(F.col("first_token")).alias("first_exported_at"),

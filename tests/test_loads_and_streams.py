@@ -220,3 +220,28 @@ def test_snapshot_export_reads_back_every_table(spark, tmp_path):
         back = read_snapshot(spark, folder, df.schema)
         assert report[name] == df.count()
         assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_incremental_report_equals_full_merge(spark, tmp_path):
+    from platewise.operators.upsert import upsert
+    schema = ("order_id bigint, order_date date, order_hour string, member_id bigint, restaurant_id bigint, "
+              "total_order decimal(18,2)")
+    current = spark.createDataFrame([
+        (1, dt.date(2024, 1, 5), None, 1, 1, D("10.00")),
+        (2, dt.date(2024, 2, 5), None, 1, 1, D("20.00")),
+        (3, dt.date(2024, 3, 5), None, 1, 1, D("30.00")),
+        (4, None, None, 1, 1, D("1.00")),
+    ], schema)
+    landed = spark.createDataFrame([
+        (2, dt.date(2024, 1, 9), None, 1, 1, D("25.00"), "p", dt.datetime(2025, 7, 1), 1),   # moves month
+        (2, dt.date(2024, 1, 9), None, 1, 1, D("26.00"), "p", dt.datetime(2025, 7, 2), 1),   # later wins
+        (3, dt.date(2024, 3, 5), None, 1, 1, None, "q", dt.datetime(2025, 7, 1), 4),          # total gone
+        (5, dt.date(2024, 4, 1), None, 1, 1, D("5.00"), "q", dt.datetime(2025, 7, 1), 5),     # new order
+    ], schema + ", file_path string, landed_at timestamp_ntz, line_no bigint")
+    handler = refresh.MonthlyRevenueRefresher(spark, Lake(spark, root=str(tmp_path / "lake")), current,
+                                              str(tmp_path / "landed"))
+    fast = sorted(map(tuple, handler.report(landed).collect()), key=repr)
+    merged = upsert(current, landed, ["order_id"], list(refresh.ORDER_COLUMNS))
+    full = sorted(map(tuple, refresh.full_report(merged).collect()), key=repr)
+    assert fast == full
+    assert (dt.date(2024, 3, 1), 1, None) in fast and all(r[0] != dt.date(2024, 2, 1) for r in fast)
