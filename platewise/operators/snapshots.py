@@ -11,9 +11,10 @@ and only that one token comes back to the driver.  The rows are then
 filtered with a literal predicate: ``contains('_<token>/')`` is pushed down
 to Parquet, whose dictionary filter skips every row group of older exports,
 and the exact token comparison runs on what is left.  Repeated rows are
-exact copies, so one row per key is kept with ``distinct()``: a hash
-aggregate that collapses copies map-side before the shuffle, so a hot group
-of copies never lands whole in one task.
+exact copies, so one row per key is kept with ``dropDuplicates(key)``: an
+aggregate that collapses copies map-side before the shuffle (a hot group of
+copies never lands whole in one task) and leaves the table partitioned by
+its key, so later joins and aggregations on that key need no new shuffle.
 """
 
 from __future__ import annotations
@@ -60,12 +61,8 @@ def newest_export(exports: DataFrame, path_col: str = "export_file") -> DataFram
 
 
 def once_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, for inputs whose same-key rows are exact copies.
-
-    ``distinct()`` is exact for such inputs and runs as a hash aggregate
-    (keeping one of several differing rows would need a sort-based one).
-    """
-    return df.distinct()
+    """One row per key, for inputs whose same-key rows are exact copies."""
+    return df.dropDuplicates(list(keys))
 
 
 def current_orders(food_orders: DataFrame) -> DataFrame:

@@ -219,7 +219,7 @@ def test_snapshot_export_reads_back_every_table(spark, tmp_path):
         folder = f"{tmp_path}/{name}/{name}_20250709T010203"
         back = read_snapshot(spark, folder, df.schema)
         assert report[name] == df.count()
-        assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+        assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
 
 
 def test_incremental_report_equals_full_merge(spark, tmp_path):
