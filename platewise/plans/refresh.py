@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.operators import enrich, gold, marts, reports, snapshots
 from platewise.operators.conform import conform_orders
 from platewise.plans import frames
+from platewise.plans.concurrent import run_all
 from platewise.plans.jobs import AUDITED_TABLES
 from platewise.sources.lake import Lake
 from platewise.sources.tables import ALL_TABLES, RawTables, read_table
@@ -33,28 +34,41 @@ def register_raw(lake: Lake, root: str, layer: str) -> None:
 def build_silver(lake: Lake, raw: RawTables) -> dict[str, DataFrame]:
     """Write the silver layer and return its stored tables.
 
-    Order of work: deduplicated current facts and members are written
-    first; enrichment, commission and spending then read the stored tables.
+    Four independent chains run concurrently: orders (current, then with
+    commission, then enriched), order lines, members, monthly totals.
+    Within a chain each table is built from the stored table before it.
     """
+    lake.ensure_layer("silver")
+    restaurants = enrich.restaurant_dimension(raw.restaurants, raw.restaurant_types, raw.cities)
+    menu = enrich.meal_dimension(raw.meals, raw.meal_types, raw.serve_types)
+
+    def orders_chain() -> dict[str, DataFrame]:
+        orders = lake.publish(conform_orders(snapshots.current_orders(raw.food_orders)), "silver", "orders")
+        commission = lake.publish(enrich.orders_with_commission(orders, restaurants),
+                                  "silver", "orders_with_commission")
+        enriched = lake.publish(commission.select(*enrich.ORDERS_ENRICHED_COLUMNS), "silver", "orders_enriched")
+        return {"orders": orders, "orders_with_commission": commission, "orders_enriched": enriched}
+
+    def lines_chain() -> dict[str, DataFrame]:
+        lines = lake.publish(snapshots.current_order_details(raw.order_details), "silver", "order_details")
+        enriched = lake.publish(enrich.enrich_order_details(lines, menu), "silver", "order_details_enriched")
+        return {"order_details": lines, "order_details_enriched": enriched}
+
+    def members_chain() -> dict[str, DataFrame]:
+        members = lake.publish(snapshots.current_members(raw.members), "silver", "members")
+        enriched = lake.publish(enrich.enrich_members(members, raw.cities), "silver", "members_enriched")
+        return {"members": members, "members_enriched": enriched}
+
+    def totals_chain() -> dict[str, DataFrame]:
+        totals = lake.publish(snapshots.current_member_totals(raw.monthly_member_totals),
+                              "silver", "member_totals")
+        spending = lake.publish(enrich.member_spending(totals), "silver", "member_spending")
+        return {"member_totals": totals, "member_spending": spending}
+
     out: dict[str, DataFrame] = {}
-    out["orders"] = lake.publish(conform_orders(snapshots.current_orders(raw.food_orders)), "silver", "orders")
-    out["order_details"] = lake.publish(snapshots.current_order_details(raw.order_details),
-                                        "silver", "order_details")
-    out["members"] = lake.publish(snapshots.current_members(raw.members), "silver", "members")
-    out["member_totals"] = lake.publish(snapshots.current_member_totals(raw.monthly_member_totals),
-                                        "silver", "member_totals")
-    restaurant_dim = enrich.restaurant_dimension(raw.restaurants, raw.restaurant_types, raw.cities)
-    out["orders_with_commission"] = lake.publish(
-        enrich.orders_with_commission(out["orders"], restaurant_dim), "silver", "orders_with_commission")
-    out["orders_enriched"] = lake.publish(
-        out["orders_with_commission"].select(*enrich.ORDERS_ENRICHED_COLUMNS), "silver", "orders_enriched")
-    meal_dim = enrich.meal_dimension(raw.meals, raw.meal_types, raw.serve_types)
-    out["order_details_enriched"] = lake.publish(
-        enrich.enrich_order_details(out["order_details"], meal_dim), "silver", "order_details_enriched")
-    out["members_enriched"] = lake.publish(enrich.enrich_members(out["members"], raw.cities),
-                                           "silver", "members_enriched")
-    out["member_spending"] = lake.publish(enrich.member_spending(out["member_totals"]),
-                                          "silver", "member_spending")
+    for tables in run_all({"orders": orders_chain, "lines": lines_chain, "members": members_chain,
+                           "totals": totals_chain}).values():
+        out.update(tables)
     return out
 
 
@@ -73,11 +87,15 @@ def gold_frames(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def publish_all(lake: Lake, layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Publish independent tables of one layer concurrently."""
+    lake.ensure_layer(layer)
+    return run_all({name: (lambda n=name, df=df: lake.publish(df, layer, n)) for name, df in tables.items()})
+
+
 def publish_gold(lake: Lake, frames: dict[str, DataFrame]) -> DataFrame:
     """Publish the five gold tables into layer ``gold`` and list them."""
-    lake.ensure_layer("gold")
-    for name in GOLD_TABLES:
-        lake.publish(frames[name], "gold", name)
+    publish_all(lake, "gold", {name: frames[name] for name in GOLD_TABLES})
     return lake.listing("gold", GOLD_TABLES)
 
 
@@ -117,29 +135,22 @@ def sql_warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark)
     register_raw(lake, root, "raw")
     raw = RawTables(spark, root)
+    orders = conform_orders(snapshots.current_orders(raw.food_orders))
+    lake.ensure_layer("audit")
+    staged = publish_all(lake, "staging", {
+        "orders_enriched": enrich.enrich_orders(
+            orders, enrich.restaurant_dimension(raw.restaurants, raw.restaurant_types, raw.cities)),
+        "order_details_enriched": enrich.enrich_order_details(
+            snapshots.current_order_details(raw.order_details),
+            enrich.meal_dimension(raw.meals, raw.meal_types, raw.serve_types)),
+        "members_enriched": enrich.enrich_members(snapshots.current_members(raw.members), raw.cities),
+        "member_totals": snapshots.current_member_totals(raw.monthly_member_totals),
+    })
     lake.publish(reports.row_counts([(t, read_table(spark, root, t)) for t in AUDITED_TABLES]),
                  "audit", "raw_row_counts")
-    orders = conform_orders(snapshots.current_orders(raw.food_orders))
-    staging = {
-        "orders_enriched": lake.publish(
-            enrich.enrich_orders(orders, enrich.restaurant_dimension(raw.restaurants, raw.restaurant_types,
-                                                                     raw.cities)),
-            "staging", "orders_enriched"),
-        "order_details_enriched": lake.publish(
-            enrich.enrich_order_details(snapshots.current_order_details(raw.order_details),
-                                        enrich.meal_dimension(raw.meals, raw.meal_types, raw.serve_types)),
-            "staging", "order_details_enriched"),
-        "members_enriched": lake.publish(
-            enrich.enrich_members(snapshots.current_members(raw.members), raw.cities),
-            "staging", "members_enriched"),
-    }
-    totals = lake.publish(snapshots.current_member_totals(raw.monthly_member_totals),
-                          "staging", "member_totals")
-    built = mart_frames(staging, totals)
-    for name, df in built.items():
-        lake.publish(df, "mart", name)
+    built = publish_all(lake, "mart", mart_frames(staged, staged["member_totals"]))
     return (lake.listing("audit", ["raw_row_counts"])
-            .unionByName(lake.listing("staging", sorted(staging) + ["member_totals"]))
+            .unionByName(lake.listing("staging", sorted(staged)))
             .unionByName(lake.listing("mart", sorted(built))))
 
 
@@ -155,8 +166,8 @@ def notebook_medallion_refresh(spark: SparkSession, root: str) -> DataFrame:
     register_raw(lake, root, "bronze")
     silver = build_silver(lake, RawTables(spark, root))
     publish_gold(lake, gold_frames(silver))
-    for name, (table, measure, keys) in TOP_REPORTS.items():
-        lake.publish(reports.top_k(lake.table("gold", table), measure, keys, 10), "report", name)
+    publish_all(lake, "report", {name: reports.top_k(lake.table("gold", table), measure, keys, 10)
+                                 for name, (table, measure, keys) in TOP_REPORTS.items()})
     return (lake.listing("silver", sorted(silver))
             .unionByName(lake.listing("gold", GOLD_TABLES))
             .unionByName(lake.listing("report", sorted(TOP_REPORTS))))
