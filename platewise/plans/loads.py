@@ -43,6 +43,12 @@ def csv_skip_bad_rows(spark: SparkSession, root: str) -> DataFrame:
         parsed.unpersist()
 
 
+def landing_load_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed order file: lines loaded and lines set aside by the tolerant load."""
+    parsed = stage.parse_order_lines(_stage_now(RawTables(spark, root), stage.ORDERS_FOLDER))
+    return stage.load_counts(parsed)
+
+
 def order_drop_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Staged new-order lines that cannot be loaded, with the reason."""
     parsed = stage.parse_order_lines(_stage_now(RawTables(spark, root), stage.ORDERS_FOLDER))

@@ -428,6 +428,11 @@ SELECT CASE WHEN regexp_matches(f[1], '^[+-]?\d+$') THEN TRY_CAST(f[1] AS BIGINT
        m.file_path, m.line_no
 FROM mlines m JOIN firsts USING (file_path, landed_at) WHERE m.line_no > first_no"""
 
+LANDING_LOAD_COUNTS_SQL = f"""WITH {_ORDER_LINES}
+SELECT file_path, landed_at, CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS rows_loaded,
+       CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS rows_rejected
+FROM ojudged GROUP BY file_path, landed_at"""
+
 ORACLE_SQL = {
     "current_orders": CURRENT_ORDERS_SQL,
     "current_order_details": CURRENT_ORDER_DETAILS_SQL,
@@ -472,4 +477,5 @@ ORACLE_SQL = {
     "csv_skip_bad_rows": STAGED_GOOD_ORDERS_SQL,
     "order_drop_quarantine": STAGED_BAD_ORDER_LINES_SQL,
     "csv_typed": STAGED_MEMBERS_BY_POSITION_SQL,
+    "landing_load_counts": LANDING_LOAD_COUNTS_SQL,
 }

@@ -171,3 +171,32 @@ def notebook_medallion_refresh(spark: SparkSession, root: str) -> DataFrame:
     return (lake.listing("silver", sorted(silver))
             .unionByName(lake.listing("gold", GOLD_TABLES))
             .unionByName(lake.listing("report", sorted(TOP_REPORTS))))
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Both output families from one silver build: audit, silver, ten marts, five gold, top ten.
+
+    The warehouse marts and the gold tables share the same deduplicated and
+    enriched silver tables, so the raw exports are read and deduplicated once
+    for all fifteen reports; marts and gold tables are then written
+    concurrently from the stored silver layer.
+    """
+    lake = Lake(spark)
+    register_raw(lake, root, "bronze")
+    lake.ensure_layer("audit")
+    lake.publish(reports.row_counts([(t, read_table(spark, root, t)) for t in AUDITED_TABLES]),
+                 "audit", "raw_row_counts")
+    silver = build_silver(lake, RawTables(spark, root))
+    lake.ensure_layer("mart")
+    lake.ensure_layer("gold")
+    reports_out = mart_frames(silver, silver["member_totals"])
+    run_all({f"mart.{n}": (lambda n=n, df=df: lake.publish(df, "mart", n)) for n, df in reports_out.items()}
+            | {f"gold.{n}": (lambda n=n, df=df: lake.publish(df, "gold", n))
+               for n, df in gold_frames(silver).items()})
+    publish_all(lake, "report", {name: reports.top_k(lake.table("gold", table), measure, keys, 10)
+                                 for name, (table, measure, keys) in TOP_REPORTS.items()})
+    return (lake.listing("audit", ["raw_row_counts"])
+            .unionByName(lake.listing("silver", sorted(silver)))
+            .unionByName(lake.listing("mart", sorted(reports_out)))
+            .unionByName(lake.listing("gold", GOLD_TABLES))
+            .unionByName(lake.listing("report", sorted(TOP_REPORTS))))
