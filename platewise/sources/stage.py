@@ -348,3 +348,27 @@ def first_header(lines: DataFrame) -> list[str]:
     top = (split.groupBy("text").agg(F.count(F.lit(1)).alias("n"), F.first("fields").alias("fields"))
            .orderBy(F.col("n").desc(), F.col("text")).select("fields").first())
     return list(top["fields"]) if top is not None else []
+
+
+# --- loads straight from a stage folder ----------------------------------------------
+
+def load_order_files(spark: SparkSession, stage_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Tolerant load of the order files in a stage folder: (good rows, quarantined lines)."""
+    parsed = parse_order_lines(in_folder(read_stage(spark, stage_dir), ORDERS_FOLDER))
+    return good_orders(parsed), bad_lines(parsed)
+
+
+def load_member_files(spark: SparkSession, stage_dir: str) -> DataFrame:
+    """Member files of a stage folder by position, unparsable values null."""
+    parsed = parse_member_lines(in_folder(read_stage(spark, stage_dir), MEMBERS_FOLDER))
+    return parsed.select(*MEMBER_ROW, "file_path", "line_no")
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Headed CSV files read by header name with Spark's type inference.
+
+    Inference reads the data once more before the load; prefer a fixed
+    schema for large or recurring loads.
+    """
+    return (spark.read.option("header", "true").option("inferSchema", "true")
+            .option("escape", '"').option("nullValue", "NULL").csv(path))

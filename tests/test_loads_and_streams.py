@@ -245,3 +245,18 @@ def test_incremental_report_equals_full_merge(spark, tmp_path):
     full = sorted(map(tuple, refresh.full_report(merged).collect()), key=repr)
     assert fast == full
     assert (dt.date(2024, 3, 1), 1, None) in fast and all(r[0] != dt.date(2024, 2, 1) for r in fast)
+
+
+def test_loads_from_a_stage_folder(spark, tmp_path):
+    stage_dir = str(tmp_path / "stage")
+    _land(stage_dir, "landing/orders/a.csv", "1,2025-07-01,9:00:00,1,2,3.00\r\n2,x,9:00:00,1,2,3.00\r\n",
+          dt.datetime(2025, 7, 1, 9))
+    _land(stage_dir, "landing/members/m.csv", "id,first_name,surname,sex,email,city_id,monthly_budget\n"
+          "5,Ann,Lee,F,a@x,NULL,500.0\n", dt.datetime(2025, 7, 1, 9))
+    good, bad = stage.load_order_files(spark, stage_dir)
+    assert [(r.order_id, r.order_hour, r.line_no) for r in good.collect()] == [(1, "09:00:00", 1)]
+    assert [(r.line_no, r.reason) for r in bad.collect()] == [(2, "bad_value")]
+    members = stage.load_member_files(spark, stage_dir).collect()
+    assert [(r.id, r.city_id, r.monthly_budget) for r in members] == [(5, None, D("500.00"))]
+    inferred = stage.read_csv_inferred(spark, f"{stage_dir}/landing/members")
+    assert dict(inferred.dtypes)["id"] == "int" and inferred.first().city_id is None
