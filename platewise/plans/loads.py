@@ -14,6 +14,7 @@ from platewise.operators import snapshots
 from platewise.operators.conform import conform_orders
 from platewise.operators.upsert import upsert
 from platewise.sources import stage
+from platewise.plans.concurrent import run_all
 from platewise.sources.lake import Lake
 from platewise.sources.tables import RawTables
 
@@ -36,9 +37,14 @@ def csv_skip_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     parsed = parsed.persist()
     try:
         lake = Lake(spark)
-        lake.publish(stage.bad_lines(parsed), "quarantine", "orders_lines")
-        lake.publish(stage.load_counts(parsed), "audit", "orders_load_counts")
-        return lake.publish(stage.good_orders(parsed), "raw", "orders_landed")
+        for layer in ("quarantine", "audit", "raw"):
+            lake.ensure_layer(layer)
+        stored = run_all({
+            "bad": lambda: lake.publish(stage.bad_lines(parsed), "quarantine", "orders_lines"),
+            "counts": lambda: lake.publish(stage.load_counts(parsed), "audit", "orders_load_counts"),
+            "good": lambda: lake.publish(stage.good_orders(parsed), "raw", "orders_landed"),
+        })
+        return stored["good"]
     finally:
         parsed.unpersist()
 
@@ -75,8 +81,13 @@ def csv_strict_rename(spark: SparkSession, root: str) -> DataFrame:
     """
     rows, rejected = stage.strict_order_files(_stage_now(RawTables(spark, root), stage.ORDERS_FOLDER))
     lake = Lake(spark)
-    lake.publish(rejected, "quarantine", "orders_rejected_files")
-    return lake.publish(rows, "raw", "orders_landed_strict")
+    for layer in ("quarantine", "raw"):
+        lake.ensure_layer(layer)
+    stored = run_all({
+        "rejected": lambda: lake.publish(rejected, "quarantine", "orders_rejected_files"),
+        "rows": lambda: lake.publish(rows, "raw", "orders_landed_strict"),
+    })
+    return stored["rows"]
 
 
 def landing_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -104,9 +115,15 @@ def orders_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Current orders merged by id with every good landed order line."""
     raw = RawTables(spark, root)
     lake = Lake(spark)
-    bad = stage.parse_order_lines(_all_versions(raw, stage.ORDERS_FOLDER)).where(F.col("reason").isNotNull())
-    lake.publish(stage.bad_lines(bad), "quarantine", "orders_upsert_lines")
-    return lake.publish(merged_orders(raw), "silver", "orders_merged")
+    parsed = stage.parse_order_lines(_all_versions(raw, stage.ORDERS_FOLDER))
+    for layer in ("quarantine", "silver"):
+        lake.ensure_layer(layer)
+    stored = run_all({
+        "bad": lambda: lake.publish(stage.bad_lines(parsed), "quarantine", "orders_upsert_lines"),
+        "merged": lambda: lake.publish(merged_orders(raw, parsed.where(F.col("reason").isNull())),
+                                       "silver", "orders_merged"),
+    })
+    return stored["merged"]
 
 
 MEMBER_COLUMNS = ("member_id", "first_name", "surname", "sex", "email", "city_id", "monthly_budget")
@@ -118,9 +135,14 @@ def members_upsert(spark: SparkSession, root: str) -> DataFrame:
     parsed = stage.parse_member_lines(_all_versions(raw, stage.MEMBERS_FOLDER))
     landed = parsed.where(F.col("reason").isNull()).withColumnRenamed("id", "member_id")
     lake = Lake(spark)
-    lake.publish(stage.bad_lines(parsed), "quarantine", "members_lines")
     merged = upsert(snapshots.current_members(raw.members), landed, ["member_id"], MEMBER_COLUMNS)
-    return lake.publish(merged, "silver", "members_merged")
+    for layer in ("quarantine", "silver"):
+        lake.ensure_layer(layer)
+    stored = run_all({
+        "bad": lambda: lake.publish(stage.bad_lines(parsed), "quarantine", "members_lines"),
+        "merged": lambda: lake.publish(merged, "silver", "members_merged"),
+    })
+    return stored["merged"]
 
 
 TOTALS_COLUMNS = stage.TOTALS_FIELDS
@@ -132,7 +154,12 @@ def member_totals_upsert(spark: SparkSession, root: str) -> DataFrame:
     parsed = stage.parse_total_lines(_all_versions(raw, stage.TOTALS_FOLDER))
     landed = parsed.where(F.col("reason").isNull())
     lake = Lake(spark)
-    lake.publish(stage.bad_lines(parsed), "quarantine", "member_totals_lines")
     current = snapshots.current_member_totals(raw.monthly_member_totals)
     merged = upsert(current, landed, list(snapshots.MEMBER_TOTALS_KEY), TOTALS_COLUMNS)
-    return lake.publish(merged, "silver", "member_totals_merged")
+    for layer in ("quarantine", "silver"):
+        lake.ensure_layer(layer)
+    stored = run_all({
+        "bad": lambda: lake.publish(stage.bad_lines(parsed), "quarantine", "member_totals_lines"),
+        "merged": lambda: lake.publish(merged, "silver", "member_totals_merged"),
+    })
+    return stored["merged"]
