@@ -14,7 +14,7 @@ import datetime as _dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.session import lake_dir
@@ -29,10 +29,9 @@ def new_run_id() -> str:
 class Lake:
     """Versioned Parquet tables registered as ``<layer>.<table>`` in the catalog."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None, run_id: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or lake_dir(spark)).rstrip("/")
-        self.run_id = run_id or new_run_id()
 
     def location(self, layer: str, table: str) -> str:
         """A new, unused version folder for ``layer.table``."""
@@ -52,13 +51,6 @@ class Lake:
         self.register(layer, table, path)
         return self.spark.table(f"`{layer}`.`{table}`")
 
-    def publish_counted(self, df: DataFrame, layer: str, table: str,
-                        partition_by: Sequence[str] = ()) -> tuple[DataFrame, int]:
-        """Publish and return the number of rows written, counted during the write."""
-        seen = Observation(f"rows_{layer}_{table}_{uuid.uuid4().hex[:6]}")
-        stored = self.publish(df.observe(seen, F.count(F.lit(1)).alias("rows")), layer, table, partition_by)
-        return stored, int(seen.get["rows"])
-
     def register(self, layer: str, table: str, path: str) -> None:
         """Point ``layer.table`` at a written folder (an external table)."""
         self.ensure_layer(layer)

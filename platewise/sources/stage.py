@@ -98,11 +98,6 @@ def newest_versions(lines: DataFrame) -> DataFrame:
     return _pick_versions(lines, F.max)
 
 
-def first_versions(lines: DataFrame) -> DataFrame:
-    """Only the first version of each path (a re-upload is not a new file)."""
-    return _pick_versions(lines, F.min)
-
-
 def manifest(lines: DataFrame) -> DataFrame:
     """file_path, landed_at, line_count, size_bytes of each path's newest version."""
     current = newest_versions(lines)
