@@ -11,6 +11,7 @@ Removing old versions is a retention task outside these jobs.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 import uuid
 from collections.abc import Sequence
 
@@ -20,6 +21,11 @@ from pyspark.sql import functions as F
 from platewise.session import lake_dir
 
 
+# Catalog pointer swaps (drop + create) of concurrent publishers are serialized;
+# the data writes themselves run in parallel.
+_CATALOG_LOCK = threading.Lock()
+
+
 def new_run_id() -> str:
     """A unique, time-ordered id for one run of a job."""
     now = _dt.datetime.now(_dt.timezone.utc)
@@ -38,7 +44,8 @@ class Lake:
         return f"{self.root}/{layer}/{table}/v={new_run_id()}"
 
     def ensure_layer(self, layer: str) -> None:
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
+        with _CATALOG_LOCK:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
 
     def publish(self, df: DataFrame, layer: str, table: str,
                 partition_by: Sequence[str] = ()) -> DataFrame:
@@ -54,8 +61,9 @@ class Lake:
     def register(self, layer: str, table: str, path: str) -> None:
         """Point ``layer.table`` at a written folder (an external table)."""
         self.ensure_layer(layer)
-        self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{table}`")
-        self.spark.catalog.createTable(f"`{layer}`.`{table}`", path=path, source="parquet")
+        with _CATALOG_LOCK:
+            self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{table}`")
+            self.spark.catalog.createTable(f"`{layer}`.`{table}`", path=path, source="parquet")
 
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(f"`{layer}`.`{table}`")

@@ -260,3 +260,12 @@ def test_loads_from_a_stage_folder(spark, tmp_path):
     assert [(r.id, r.city_id, r.monthly_budget) for r in members] == [(5, None, D("500.00"))]
     inferred = stage.read_csv_inferred(spark, f"{stage_dir}/landing/members")
     assert dict(inferred.dtypes)["id"] == "int" and inferred.first().city_id is None
+
+
+def test_concurrent_publishes_of_one_table(spark, tmp_path):
+    from platewise.plans.concurrent import run_all
+    lake = Lake(spark, root=str(tmp_path / "lake"))
+    lake.ensure_layer("gold")
+    run_all({str(i): (lambda i=i: lake.publish(spark.range(i + 1), "gold", "same")) for i in range(6)})
+    assert lake.table("gold", "same").count() in range(1, 7)
+    assert len(os.listdir(tmp_path / "lake" / "gold" / "same")) == 6
