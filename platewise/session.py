@@ -27,6 +27,21 @@ SCALE_CONF = {
 }
 
 
+# Suggested settings for a large cluster (tens of TB per run).  Shuffles start
+# with many partitions and adaptive execution coalesces them to ~256 MB each,
+# scans split files into 256 MB tasks, and a partition five times the median
+# (and over 512 MB) counts as skewed and is split.  Pass them as ``extra``.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "platewise",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session with the package's settings; ``master`` only for local runs."""
