@@ -269,3 +269,25 @@ def test_concurrent_publishes_of_one_table(spark, tmp_path):
     run_all({str(i): (lambda i=i: lake.publish(spark.range(i + 1), "gold", "same")) for i in range(6)})
     assert lake.table("gold", "same").count() in range(1, 7)
     assert len(os.listdir(tmp_path / "lake" / "gold" / "same")) == 6
+
+
+def test_member_stream_ignores_reuploads(spark):
+    work = tempfile.mkdtemp(prefix="platewise-member-stream-test-")
+    stage_dir, sink, checkpoint = f"{work}/stage", f"{work}/sink", f"{work}/checkpoint"
+    header = ",".join(stage.MEMBER_FIELDS)
+    # Member rows made up for the test.
+    _land(stage_dir, "landing/members/m.csv", f"{header}\r\n7,Ann,Lee,F,a@x,3,500.0\r\n",
+          dt.datetime(2025, 7, 1, 9))
+
+    def run():
+        ingest.start_ingest(spark, stage_dir, stage.MEMBERS_FOLDER, sink, checkpoint).awaitTermination()
+
+    run()
+    _land(stage_dir, "landing/members/m.csv", f"{header}\r\n7,Ann,Lee,F,a@x,4,900.0\r\n",
+          dt.datetime(2025, 7, 2, 9))
+    _land(stage_dir, "landing/members/n.csv", f"{header}\r\n8,Bo,Ray,M,,NULL,x\r\n",
+          dt.datetime(2025, 7, 2, 10))
+    run()
+    got = sorted(tuple(r) for r in ingest.ingested_members(spark, sink).collect())
+    assert got == [(7, "Ann", "Lee", "F", "a@x", 3, D("500.00"), "landing/members/m.csv", 2),
+                   (8, "Bo", "Ray", "M", None, None, None, "landing/members/n.csv", 2)]
