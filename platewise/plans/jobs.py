@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.operators import enrich, gold, marts, quality, reports, snapshots, totals
 from platewise.operators.conform import conform_meals
 from platewise.plans import frames
+from platewise.session import shared_dir
 from platewise.sources.lake import Lake
 from platewise.sources.tables import RawTables
 
@@ -110,10 +111,17 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
-    """References without a parent across the eight foreign keys."""
+    """References without a parent across the eight foreign keys.
+
+    The current orders and lines each serve as child and parent, so they are
+    deduplicated once and checkpointed (written to the shared checkpoint
+    folder) instead of being deduplicated again for every check.
+    """
     raw = RawTables(spark, root)
+    shared_dir(spark)
     orders = snapshots.once_per_key(snapshots.newest_export(raw.food_orders).drop("export_file"), ["id"])
     lines = snapshots.once_per_key(snapshots.newest_export(raw.order_details).drop("export_file"), ["id"])
+    orders, lines = orders.checkpoint(), lines.checkpoint()
     restaurants, meals = raw.restaurants, raw.meals
     return quality.foreign_key_report([
         ("restaurants", restaurants, "restaurant_type_id", raw.restaurant_types),
