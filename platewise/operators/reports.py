@@ -31,7 +31,10 @@ def most_exported_id(food_orders: DataFrame) -> DataFrame:
 def record_lookup(food_orders: DataFrame, order_id) -> DataFrame:
     """Every stored row of one order id across all exports, repeated rows included.
 
-    ``order_id`` is a value or a one-row frame with an ``id`` column.
+    ``order_id`` is a value or a one-row frame with an ``id`` column.  A value
+    becomes a literal filter that Parquet pushes down (row groups whose id
+    range excludes it are skipped); a frame such as :func:`most_exported_id`
+    costs one aggregation over every export first.
     """
     columns = ["id", "order_date", "order_hour", "member_id", "restaurant_id",
                "total_order", "export_file"]
