@@ -297,7 +297,7 @@ def infer_types(values: DataFrame, columns) -> dict[str, str]:
     """Spark type per text column: bigint, double, date or string.
 
     One aggregation checks every column at once (a single pass); only the
-    one-row verdict reaches the driver.
+    one-row summary reaches the driver.
     """
     checks = []
     for c in columns:
@@ -308,16 +308,16 @@ def infer_types(values: DataFrame, columns) -> dict[str, str]:
             F.bool_and(v.isNull() | v.rlike(csv.DATE_PATTERN)).alias(f"{c}__date"),
             F.count(v).alias(f"{c}__n"),
         ]
-    verdict = values.agg(*checks).first()
+    summary = values.agg(*checks).first()
     types = {}
     for c in columns:
-        if not verdict[f"{c}__n"]:
+        if not summary[f"{c}__n"]:
             types[c] = "string"
-        elif verdict[f"{c}__int"]:
+        elif summary[f"{c}__int"]:
             types[c] = "bigint"
-        elif verdict[f"{c}__num"]:
+        elif summary[f"{c}__num"]:
             types[c] = "double"
-        elif verdict[f"{c}__date"]:
+        elif summary[f"{c}__date"]:
             types[c] = "date"
         else:
             types[c] = "string"
