@@ -291,3 +291,18 @@ def test_member_stream_ignores_reuploads(spark):
     got = sorted(tuple(r) for r in ingest.ingested_members(spark, sink).collect())
     assert got == [(7, "Ann", "Lee", "F", "a@x", 3, D("500.00"), "landing/members/m.csv", 2),
                    (8, "Bo", "Ray", "M", None, None, None, "landing/members/n.csv", 2)]
+
+
+def test_inferred_member_load_types(spark):
+    header = ",".join(stage.MEMBER_FIELDS)
+    files = {"landing/members/a.csv": [header + "\r", "1,Ann,Lee,F,a@x,3,500.0\r", "2,Bo,Ray,M,,NULL,600\r"],
+             "landing/members/b.csv": [header, "3,Cy,Doe,F,c@x,4,700.5"]}
+    lines = lines_frame(spark, files)
+    names = stage.first_header(lines)
+    assert names == list(stage.MEMBER_FIELDS)
+    out = stage.inferred_csv(lines, names)
+    types = dict(out.dtypes)
+    assert (types["id"], types["city_id"], types["monthly_budget"], types["email"]) == \
+        ("bigint", "bigint", "double", "string")
+    rows = sorted((r.id, r.city_id, r.monthly_budget, r.email) for r in out.collect())
+    assert rows == [(1, 3, 500.0, "a@x"), (2, None, 600.0, None), (3, 4, 700.5, "c@x")]
