@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.operators import enrich, gold, marts, quality, reports, snapshots, totals
 from platewise.operators.conform import conform_meals
 from platewise.plans import frames
+from platewise.plans.concurrent import run_all
 from platewise.session import shared_dir
 from platewise.sources.lake import Lake
 from platewise.sources.tables import RawTables
@@ -95,8 +96,9 @@ def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     tables = [(n, raw.get(n)) for n in ("cities", "meal_types", "serve_types", "restaurant_types",
                                         "restaurants", "meals")]
-    tables += [("food_orders", snapshots.newest_export(raw.food_orders)),
-               ("order_details", snapshots.newest_export(raw.order_details))]
+    facts = run_all({"food_orders": lambda: snapshots.newest_export(raw.food_orders),
+                     "order_details": lambda: snapshots.newest_export(raw.order_details)})
+    tables += [("food_orders", facts["food_orders"]), ("order_details", facts["order_details"])]
     return quality.primary_key_report(tables)
 
 
@@ -119,9 +121,11 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """
     raw = RawTables(spark, root)
     shared_dir(spark)
-    orders = snapshots.once_per_key(snapshots.newest_export(raw.food_orders).drop("export_file"), ["id"])
-    lines = snapshots.once_per_key(snapshots.newest_export(raw.order_details).drop("export_file"), ["id"])
-    orders, lines = orders.checkpoint(), lines.checkpoint()
+    facts = run_all({
+        name: (lambda t=table: snapshots.once_per_key(
+            snapshots.newest_export(raw.get(t)).drop("export_file"), ["id"]).checkpoint())
+        for name, table in (("orders", "food_orders"), ("lines", "order_details"))})
+    orders, lines = facts["orders"], facts["lines"]
     restaurants, meals = raw.restaurants, raw.meals
     return quality.foreign_key_report([
         ("restaurants", restaurants, "restaurant_type_id", raw.restaurant_types),
@@ -171,7 +175,8 @@ def row_count_audit(spark: SparkSession, root: str) -> DataFrame:
 # --- member totals ---------------------------------------------------------------
 
 def rebuilt_member_totals(raw: RawTables) -> DataFrame:
-    return totals.rebuild_member_totals(frames.orders(raw), frames.order_details(raw),
+    facts = run_all({"orders": lambda: frames.orders(raw), "lines": lambda: frames.order_details(raw)})
+    return totals.rebuild_member_totals(facts["orders"], facts["lines"],
                                         frames.members(raw), raw.cities, raw.restaurants)
 
 
