@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from platewise.functions import csvtext as csv
 from platewise.functions.timeofday import pad_time_of_day
@@ -43,13 +44,45 @@ LINE_ID = ("file_path", "landed_at", "line_no")
 def read_stage(spark: SparkSession, stage_dir: str) -> DataFrame:
     """Lines of every file under ``stage_dir`` (file_path relative to it).
 
-    Each file is read whole (``wholetext``) so line numbers are exact;
-    landed files are small drops, and the split into lines happens in the
-    JVM.  ``landed_at`` is the file's modification time.
+    Files are read line by line and stay splittable, so a large file is
+    spread over many tasks.  Line numbers are still exact: each file block
+    (split) is read in order within one task, so a line's position in its
+    block comes from a per-task row id, and a running sum of line counts
+    over the blocks of a file (one row per block) gives each block's first
+    line number.  Only ``\\n`` ends a line, as in the whole-file reading of
+    :func:`lines_of_files`; a final CR stays in the line.  ``landed_at`` is
+    the file's modification time; ``is_first`` marks the first non-empty
+    line of each file.
     """
-    files = (spark.read.format("text").option("wholetext", "true")
-             .option("recursiveFileLookup", "true").load(stage_dir))
-    return lines_of_files(files, stage_dir)
+    root = stage_dir.rstrip("/") + "/"
+    relative = F.regexp_replace(F.col("_metadata.file_path"),
+                                r"^.*?" + _quote_regex(_strip_scheme(root)), "")
+    raw = (spark.read.format("text").option("lineSep", "\n")
+           .option("recursiveFileLookup", "true").load(stage_dir))
+    lines = raw.select(
+        relative.alias("file_path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_rid"),
+        F.col("value").alias("line"),
+    )
+    version_block = [*VERSION, "_block"]
+    blocks = lines.groupBy(*version_block).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_rid").alias("_rid0"),
+        F.min(F.when(csv.strip_cr(F.col("line")) != "", F.col("_rid"))).alias("_text_rid"),
+    )
+    earlier = (Window.partitionBy(*VERSION).orderBy("_block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    first_text = F.col("_before") + F.col("_text_rid") - F.col("_rid0") + 1
+    blocks = blocks.withColumn(
+        "_first", F.min(first_text).over(Window.partitionBy(*VERSION))
+    ).select(*version_block, "_before", "_rid0", "_first")
+    line_no = (F.col("_before") + F.col("_rid") - F.col("_rid0") + 1).cast("bigint")
+    return (lines.join(blocks, version_block, "inner")
+            .select("file_path", "landed_at", line_no.alias("line_no"), "line",
+                    F.coalesce(line_no == F.col("_first"), F.lit(False)).alias("is_first")))
 
 
 def lines_of_files(files: DataFrame, stage_dir: str) -> DataFrame:
@@ -62,7 +95,7 @@ def lines_of_files(files: DataFrame, stage_dir: str) -> DataFrame:
     root = stage_dir.rstrip("/") + "/"
     path = F.col("_metadata.file_path")
     relative = F.regexp_replace(path, r"^.*?" + _quote_regex(_strip_scheme(root)), "")
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     lines = F.when(F.col("value") != "", F.split(body, "\n", -1)).otherwise(F.array().cast("array<string>"))
     files = files.select(
         relative.alias("file_path"),

@@ -166,6 +166,30 @@ def test_read_stage_numbers_lines(spark, tmp_path):
     assert rows[0].landed_at == dt.datetime(2025, 7, 1, 8)
 
 
+def test_read_stage_numbers_lines_across_file_splits(spark, tmp_path):
+    stage_dir = str(tmp_path / "stage")
+    body = "\n\r\n" + "".join(f"{i},2025-07-01,9:00:00,{i % 7},{i % 3},{i}.50\r\n" if i % 5 else "\n"
+                              for i in range(1, 400)) + "last-without-newline"
+    _land(stage_dir, "landing/orders/big.csv", body, dt.datetime(2025, 7, 1, 8))
+    _land(stage_dir, "landing/orders/small.csv", "id\nx\n\n", dt.datetime(2025, 7, 2, 8))
+    _land(stage_dir, "landing/orders/empty.csv", "", dt.datetime(2025, 7, 3, 8))
+    _land(stage_dir, "landing/orders/blank_tail.csv", "id\r\n\r\n", dt.datetime(2025, 7, 4, 8))
+    whole = stage.lines_of_files(spark.read.format("text").option("wholetext", "true")
+                                 .option("recursiveFileLookup", "true").load(stage_dir), stage_dir)
+    key = ["file_path", "line_no"]
+    expected = [tuple(r) for r in whole.orderBy(key).collect()]
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        split = stage.read_stage(spark, stage_dir)
+        assert split.rdd.getNumPartitions() > 10
+        got = [tuple(r) for r in split.select(*whole.columns).orderBy(key).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(got) == len(expected) > 400
+    assert got == expected
+
+
 def test_file_stream_ingests_each_path_once_across_restarts(spark):
     work = tempfile.mkdtemp(prefix="platewise-stream-test-")
     stage_dir, sink, checkpoint = f"{work}/stage", f"{work}/sink", f"{work}/checkpoint"
