@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from platewise.operators.snapshots import MEMBER_TOTALS_KEY
 
@@ -67,3 +68,41 @@ def reconcile_member_totals(uploaded: DataFrame, rebuilt: DataFrame) -> DataFram
               .when(same, "match").otherwise("mismatch"))
     return both.select(*MEMBER_TOTALS_KEY, "uploaded_expense", "rebuilt_expense",
                        "uploaded_orders", "rebuilt_orders", status.alias("status"))
+
+
+def spending_trend(spending: DataFrame) -> DataFrame:
+    """Month-over-month change of each member's uploaded expense and spending ratio.
+
+    ``spending`` is one row per member-month with ``spending_ratio`` (see
+    :func:`platewise.operators.enrich.member_spending`).  Each row gets the
+    same member's figures for the previous calendar month and the change
+    from them; they are null when that month was not uploaded.  The window
+    is per member and holds at most one row per month, so no window group
+    grows with the data.  Rows without a member id, year or month have no
+    previous month; they bypass the window (their null keys would otherwise
+    form one large group) and are added back with null changes.
+    """
+    month_no = F.col("year") * 12 + F.col("month") - 1
+    keyed = F.col("member_id").isNotNull() & F.col("year").isNotNull() & F.col("month").isNotNull()
+    base = spending.select("member_id", "year", "month", "monthly_budget", "total_expense",
+                           "spending_ratio", month_no.alias("_month_no"))
+    by_member = Window.partitionBy("member_id").orderBy("_month_no")
+    follows = F.lag("_month_no").over(by_member) == F.col("_month_no") - 1
+    with_prev = base.where(keyed).select(
+        "*",
+        F.when(follows, F.lag("total_expense").over(by_member)).alias("prev_total_expense"),
+        F.when(follows, F.lag("spending_ratio").over(by_member)).alias("prev_spending_ratio"),
+    )
+    without_prev = base.where(~keyed).select(
+        "*",
+        F.lit(None).cast(spending.schema["total_expense"].dataType).alias("prev_total_expense"),
+        F.lit(None).cast("double").alias("prev_spending_ratio"),
+    )
+    out = with_prev.unionByName(without_prev)
+    return out.select(
+        "member_id", "year", "month", "monthly_budget", "total_expense", "spending_ratio",
+        "prev_total_expense",
+        (F.col("total_expense") - F.col("prev_total_expense")).alias("expense_change"),
+        "prev_spending_ratio",
+        (F.col("spending_ratio") - F.col("prev_spending_ratio")).alias("spending_ratio_change"),
+    )

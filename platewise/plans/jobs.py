@@ -185,6 +185,11 @@ def member_totals_rebuild(spark: SparkSession, root: str) -> DataFrame:
     return _publish(spark, rebuilt_member_totals(RawTables(spark, root)), "silver", "member_totals_rebuilt")
 
 
+def member_spending_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per member and month, the change of expense and spending ratio since the month before."""
+    return totals.spending_trend(frames.member_spending(RawTables(spark, root)))
+
+
 def member_totals_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Uploaded vs recomputed monthly expense and order counts, with a status."""
     raw = RawTables(spark, root)

@@ -148,6 +148,15 @@ FROM orders_enr o LEFT JOIN members_enr m ON o.member_id = m.member_id"""
 
 MEMBER_SPENDING_SQL = f"WITH {_SPENDING} SELECT * FROM spending"
 
+# Change since the same member's previous calendar month (null when not uploaded).
+MEMBER_SPENDING_TREND_SQL = f"""WITH {_SPENDING}
+SELECT c.member_id, c.year, c.month, c.monthly_budget, c.total_expense, c.spending_ratio,
+       p.total_expense AS prev_total_expense, c.total_expense - p.total_expense AS expense_change,
+       p.spending_ratio AS prev_spending_ratio, c.spending_ratio - p.spending_ratio AS spending_ratio_change
+FROM spending c
+LEFT JOIN spending p
+  ON p.member_id = c.member_id AND p.year * 12 + p.month = c.year * 12 + c.month - 1"""
+
 MEMBER_BUDGET_STATUS_SQL = f"""WITH {_CUR_TOTALS}
 SELECT member_id, first_name, surname, city, year, month, order_count, meals_count, monthly_budget,
        total_expense, balance, commission,
@@ -451,6 +460,7 @@ ORACLE_SQL = {
     "silver_order_commission": ORDERS_WITH_COMMISSION_SQL,
     "silver_member_spending": MEMBER_SPENDING_SQL,
     "mart_member_budget_status": MEMBER_BUDGET_STATUS_SQL,
+    "member_spending_trend": MEMBER_SPENDING_TREND_SQL,
     "member_totals_rebuild": REBUILT_MEMBER_TOTALS_SQL,
     "member_totals_reconciliation": MEMBER_TOTALS_RECONCILIATION_SQL,
     "late_order_report": LATE_ORDERS_SQL,

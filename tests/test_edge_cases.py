@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions import csvtext
 from platewise.functions.timeofday import pad_time_of_day
-from platewise.operators import enrich, gold, marts, quality, reports, snapshots, upsert
+from platewise.operators import enrich, gold, marts, quality, reports, snapshots, totals as member_totals, upsert
 from platewise.operators.conform import conform_meals
 
 TOTALS_SCHEMA = ("member_id bigint, first_name string, surname string, sex string, email string, city string, "
@@ -212,3 +212,21 @@ def test_late_orders_count_missed_exports(spark):
     out = reports.late_orders(spark.createDataFrame(rows, ORDERS_SCHEMA)).collect()
     assert sorted((r.order_id, r.missed_exports) for r in out) == [(1, 2), (3, 1)]
     assert all(r.first_exported_at == dt.datetime(2024, 3, 1, 2, 15) for r in out)
+
+
+def test_spending_trend_uses_the_previous_calendar_month_only(spark):
+    rows = [(1, "X", 2024, 12, D("50.00"), D("100.00")), (1, "X", 2025, 1, D("80.00"), D("100.00")),
+            (1, "X", 2025, 3, D("90.00"), D("100.00")), (2, "Y", 2025, 1, D("10.00"), D("0.00")),
+            (2, "Y", 2025, 2, D("30.00"), D("60.00")), (None, "Z", 2025, 1, D("5.00"), D("10.00")),
+            (None, "Z", 2025, 2, D("7.00"), D("10.00")), (3, "W", None, 2, D("1.00"), D("2.00"))]
+    spending = enrich.member_spending(snapshots.current_member_totals(totals(spark, rows)))
+    out = {(r.member_id, r.year, r.month): r for r in member_totals.spending_trend(spending).collect()}
+    assert len(out) == len(rows)
+    assert out[(1, 2025, 1)].prev_total_expense == D("50.00") and out[(1, 2025, 1)].expense_change == D("30.00")
+    assert abs(out[(1, 2025, 1)].spending_ratio_change - 0.3) < 1e-12
+    assert out[(1, 2025, 3)].prev_total_expense is None and out[(1, 2025, 3)].expense_change is None
+    assert out[(1, 2024, 12)].prev_total_expense is None
+    feb = out[(2, 2025, 2)]
+    assert feb.prev_total_expense == D("10.00") and feb.prev_spending_ratio is None
+    assert feb.spending_ratio_change is None and feb.expense_change == D("20.00")
+    assert out[(None, 2025, 2)].prev_total_expense is None and out[(3, None, 2)].expense_change is None
