@@ -292,6 +292,12 @@ def gold_revenue_by_city(spark: SparkSession, root: str) -> DataFrame:
     return _gold(spark, gold.revenue_by_city(frames.orders_commission(raw), ordered=False), "revenue_by_city")
 
 
+def gold_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, revenue, commission and mean order value per calendar month."""
+    raw = RawTables(spark, root)
+    return _gold(spark, gold.revenue_by_month(frames.orders_commission(raw), ordered=False), "revenue_by_month")
+
+
 def gold_top_spenders(spark: SparkSession, root: str) -> DataFrame:
     """Lifetime spending, mean spending ratio and overspent months per member group."""
     raw = RawTables(spark, root)

@@ -344,6 +344,7 @@ FROM orders_enr GROUP BY ALL"""
 GOLD_REVENUE_BY_CUISINE_SQL = _gold_revenue("restaurant_type")
 GOLD_REVENUE_BY_RESTAURANT_SQL = _gold_revenue("restaurant_name, restaurant_type, restaurant_city")
 GOLD_REVENUE_BY_CITY_SQL = _gold_revenue("restaurant_city", with_avg=False)
+GOLD_REVENUE_BY_MONTH_SQL = _gold_revenue("CAST(date_trunc('month', order_date) AS DATE) AS order_month")
 
 # Means of a DOUBLE ratio are rounded from their shortest decimal text, as Spark does.
 _RATIO_MEAN2 = "CAST(round(CAST(CAST(avg(spending_ratio) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DECIMAL(38,2))"
@@ -467,6 +468,7 @@ ORACLE_SQL = {
     "gold_revenue_by_cuisine": GOLD_REVENUE_BY_CUISINE_SQL,
     "gold_revenue_by_restaurant": GOLD_REVENUE_BY_RESTAURANT_SQL,
     "gold_revenue_by_city": GOLD_REVENUE_BY_CITY_SQL,
+    "gold_revenue_by_month": GOLD_REVENUE_BY_MONTH_SQL,
     "gold_top_spenders": GOLD_TOP_SPENDERS_SQL,
     "gold_spending_by_city": GOLD_SPENDING_BY_CITY_SQL,
     "top10_restaurants": TOP10_RESTAURANTS_SQL,

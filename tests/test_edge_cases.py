@@ -230,3 +230,17 @@ def test_spending_trend_uses_the_previous_calendar_month_only(spark):
     assert feb.prev_total_expense == D("10.00") and feb.prev_spending_ratio is None
     assert feb.spending_ratio_change is None and feb.expense_change == D("20.00")
     assert out[(None, 2025, 2)].prev_total_expense is None and out[(3, None, 2)].expense_change is None
+
+
+def test_gold_revenue_by_month_is_chronological_and_rounded(spark):
+    rows = [(1, dt.date(2025, 2, 28), D("10.00"), D("0.125")), (2, dt.date(2025, 2, 1), D("5.01"), D("0.25")),
+            (3, dt.date(2024, 12, 31), D("7.00"), D("0.005")), (4, None, D("3.00"), D("0.10")),
+            (None, dt.date(2025, 2, 3), D("1.00"), D("0.00"))]
+    orders = spark.createDataFrame(
+        rows, "order_id bigint, order_date date, total_order decimal(18,2), commission_earned decimal(28,8)")
+    out = [tuple(r) for r in gold.revenue_by_month(orders).collect()]
+    assert out == [
+        (dt.date(2024, 12, 1), 1, D("7.00"), D("0.01"), D("7.00")),
+        (dt.date(2025, 2, 1), 2, D("16.01"), D("0.38"), D("5.34")),
+        (None, 1, D("3.00"), D("0.10"), D("3.00")),
+    ]
