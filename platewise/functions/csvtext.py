@@ -34,7 +34,7 @@ DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 def strip_cr(line: Column) -> Column:
     """The line without a final carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def split_fields(line: Column) -> Column:
