@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 NULL_TOKENS = ("", "NULL")
 
 # A comma is a separator when an even number of quotes follows it on the line.
-_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_QUOTED = '^"(.*)"$'
+_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*\\z)'
+_QUOTED = '(?s)^"(.*)"\\z'
 
-INTEGER_PATTERN = r"^[+-]?\d+$"
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-CENTS_PATTERN = r"^[+-]?(\d+(\.\d{0,2})?|\.\d{1,2})$"
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+INTEGER_PATTERN = r"^[+-]?\d+\z"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
+CENTS_PATTERN = r"^[+-]?(\d+(\.\d{0,2})?|\.\d{1,2})\z"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def strip_cr(line: Column) -> Column:

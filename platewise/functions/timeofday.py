@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # H:mm:ss or HH:mm:ss, surrounded by optional white space.
-_TIME = r"^\s*(\d{1,2}):([0-5]\d):([0-5]\d)\s*$"
+_TIME = r"^\s*(\d{1,2}):([0-5]\d):([0-5]\d)\s*\z"
 
 
 def pad_time_of_day(text: Column) -> Column:

@@ -58,6 +58,19 @@ def test_quoted_comma_inside_number_is_bad(spark):
     assert parsed.reason == "bad_value"
 
 
+def test_carriage_returns_inside_values_are_not_line_ends(spark):
+    # Lines made up for the test: a CR inside the id, two final CRs, a CR inside quotes.
+    files = {"landing/orders/a.csv": ["1\r,2025-07-01,12:00:00,5,7,1.00", "2,2025-07-01,12:00:00,5,7,1.00\r\r",
+                                      "3,2025-07-01,12:00:00,5,7,1.00\r"]}
+    parsed = {r.line_no: r for r in stage.parse_order_lines(lines_frame(spark, files)).collect()}
+    assert parsed[1].reason == "bad_value" and parsed[2].reason == "bad_value"
+    assert parsed[3].reason is None and parsed[3].total_order == D("1.00")
+    members = {"landing/members/m.csv": ["id,first_name,surname,sex,email,city_id,monthly_budget",
+                                         '10,"A\rB",Lee,F,a@x,3,500.0']}
+    row = stage.parse_member_lines(lines_frame(spark, members)).first()
+    assert row.first_name == "A\rB" and row.reason is None
+
+
 def test_header_lines_are_skipped_and_first_line_marks(spark):
     files = {"landing/orders/h.csv": [stage.ORDERS_HEADER + "\r", "9,2025-07-01,08:00:00,1,2,3.00\r", ""]}
     parsed = stage.parse_order_lines(lines_frame(spark, files)).collect()
