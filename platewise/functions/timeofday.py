@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# H:mm:ss or HH:mm:ss, surrounded by optional white space.
-_TIME = r"^\s*(\d{1,2}):([0-5]\d):([0-5]\d)\s*\z"
+# H:mm:ss or HH:mm:ss, surrounded by optional white space (space, tab, CR, LF, form feed).
+_TIME = r"^[ \t\r\n\f]*(\d{1,2}):([0-5]\d):([0-5]\d)[ \t\r\n\f]*\z"
 
 
 def pad_time_of_day(text: Column) -> Column:
