@@ -22,7 +22,7 @@ def conform_meals(meals: DataFrame) -> DataFrame:
 
     The flag is compared after trimming white space and ignoring case.
     """
-    flag = F.lower(F.regexp_replace(F.col("hot_cold"), r"^\s+|\s+$", ""))
+    flag = F.lower(F.regexp_replace(F.col("hot_cold"), r"^[ \t\r\n\f]+|[ \t\r\n\f]+\z", ""))
     return meals.select(
         F.col("id").alias("meal_id"), "restaurant_id", "serve_type_id", "meal_type_id",
         F.when(flag == "hot", "Hot").when(flag == "cold", "Cold").alias("hot_cold"),
