@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import exact_dedup, packing
+from platewise.llm import credentials, exact_dedup, packing, url_rules
 from platewise.llm.store import read_table
 
 
@@ -19,3 +19,35 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its group of equal texts and whether it stays."""
     return exact_dedup.exact_groups(read_table(spark, folder, "documents"))
+
+
+def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The secrets of every document, counted and as spans with a checksum of the strong ones."""
+    found = credentials.find_credentials(read_table(spark, folder, "documents"))
+    strong = F.filter("spans", lambda s: s["kind"].isin(*credentials.STRONG))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, credentials.STRONG),
+                        F.sha2(joined(strong).cast("binary"), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"))
+
+
+# Sites and sections that are decided by hand: verdict, host, start of the path.
+URL_RULES = (
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
