@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import credentials, exact_dedup, packing, url_rules
+from platewise.llm import credentials, decontamination, exact_dedup, language_id, language_model, main_text, near_dedup, packing, toxicity, url_rules
+from platewise.llm.grams import fold
 from platewise.llm.store import read_table
 
 
@@ -51,3 +52,46 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     return url_rules.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return main_text.extract_pages(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the held-out third."""
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", "text", "lang", (fold(F.col("doc_id"), 3) == 1).alias("held_out"))
+    model = language_id.fit(docs.where("not held_out"))
+    found = docs.select("doc_id", "held_out", language_id.predicted(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, by a model that has not seen the held-out quarter."""
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", "text", (fold(F.col("doc_id"), 4) == 2).alias("held_out"))
+    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
+    model = toxicity.fit(docs.where("not held_out").join(labels, "doc_id"))
+    scored = docs.select("doc_id", "held_out", toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its group of near-identical texts, by runs of four words."""
+    return near_dedup.near_groups(read_table(spark, folder, "documents"), shingle=4)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents contain which benchmark items, also with other names and numbers."""
+    found = decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "item_id", "windows", "item_windows")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document's text is, by a model that has not seen the held-out fifth."""
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", "text", (fold(F.col("doc_id"), 5) == 1).alias("held_out"))
+    return language_model.score_texts(docs, ~F.col("held_out"))
