@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.llm.sift import make_sift, passes
 from platewise.llm.store import store
 from platewise.llm.words import mix
 
@@ -27,8 +28,6 @@ WINDOW = 5
 PERCENT = 80
 # Distinct words kept per task before their table starts anew: about 100 MB.
 MAX_WORDS = 400_000
-# Documents are first sifted by a bit map of the benchmark's windows, of fixed size.
-SIFT_BITS = 24
 
 UNITS = set(
     "mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres kilometer "
@@ -123,7 +122,7 @@ def _found(templates: Templates, texts: pd.Series, sift: np.ndarray | None = Non
         codes, values, slots = templates.read(text or "")
         runs = windows(codes)
         places = (np.arange(len(runs)) if sift is None
-                  else np.flatnonzero(sift[(runs >> np.uint64(64 - SIFT_BITS)).astype(np.int64)]))
+                  else np.flatnonzero(passes(sift, runs)))
         signed, filled = runs.view(np.int64), np.where(slots, values, 0).astype(np.uint64).view(np.int64)
         rows.append([{"window": int(signed[i]), "place": int(i), "slots": filled[i:i + WINDOW].tolist()}
                      for i in places.tolist()] or None)
@@ -153,16 +152,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
     repeats.
     """
     bench = store(benchmark_windows(items, item_id, item_text), "benchmark-windows")
-    place = F.shiftrightunsigned("window", 64 - SIFT_BITS)
-    sift = np.zeros(1 << SIFT_BITS, bool)
-    sift[[row.place for row in bench.select(place.alias("place")).distinct().collect()]] = True
-    shared = SparkSession.active().sparkContext.broadcast(np.packbits(sift))
+    shared = SparkSession.active().sparkContext.broadcast(make_sift(bench.select("window")))
 
     @F.pandas_udf(FOUND)
     def sifted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        templates, known = Templates(), np.unpackbits(shared.value).view(bool)
+        templates = Templates()
         for texts in batches:
-            yield _found(templates, texts, known)
+            yield _found(templates, texts, shared.value)
 
     read = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_key"),
                        sifted(F.col(text).cast("string")).alias("found"))

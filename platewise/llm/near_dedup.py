@@ -19,9 +19,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.llm.sift import make_sift, passes
 from platewise.llm.store import store, store_rows
 from platewise.llm.words import mix, shingle_set, word_hashes
 
@@ -64,23 +65,27 @@ def band_keys(shingles: np.ndarray, bands: int = BANDS, rows: int = ROWS) -> np.
     return keys
 
 
-def _sets(docs: DataFrame, size: int, bands: bool) -> DataFrame:
+def _sets(docs: DataFrame, size: int, texts: DataFrame | None = None) -> DataFrame:
     """Rows of row_id, doc_id and text with, in place of the text, text_key and set_key, n_shingles and numbers.
 
-    ``numbers`` are the set's buckets, or else its shingles.  A text without
-    words has an empty set_key.
+    ``numbers`` are the set's buckets; with ``texts``, a column of text keys,
+    they are its shingles, and most other texts are passed over.  A text
+    without words has an empty set_key.
     """
+    wanted = None if texts is None else SparkSession.active().sparkContext.broadcast(make_sift(texts))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
+                if wanted:
+                    part = part.filter(pa.array(passes(wanted.value, part.column(2).to_numpy().view(np.uint64))))
                 keys, sizes, values = [], [], []
                 for text in part.column(3).to_pylist():
                     shingles = shingle_set(word_hashes(text or b""), size)
                     keys.append(xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else b"")
                     sizes.append(len(shingles))
-                    values.append((band_keys(shingles) if bands and len(shingles) else shingles).view(np.int64))
+                    values.append((band_keys(shingles) if wanted is None and len(shingles) else shingles).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), part.column(2), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()),
                      pa.array(values, pa.list_(pa.int64()))],
@@ -139,7 +144,7 @@ def components(links: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _grouped(rows: DataFrame, size: int) -> DataFrame:
     """Rows of row_id, doc_id and text with n_shingles and root, which tells their group (null: no words)."""
-    found = store(_sets(rows, size, bands=True), "sketches")
+    found = store(_sets(rows, size), "sketches")
     worded = found.where("n_shingles > 0")
     # Equal sets are one node, labelled with their least id; null ids come last.
     sets = store(worded.groupBy("set_key", "n_shingles").agg(
@@ -147,11 +152,11 @@ def _grouped(rows: DataFrame, size: int) -> DataFrame:
         F.min(F.struct("text_key", "numbers")).alias("one")).select(
         "set_key", "n_shingles", "label", "one.text_key", "one.numbers"), "distinct-sets")
     links = store(candidate_links(sets), "candidates")
-    # Only texts in a link are read again, for their full sets.
+    # Only texts in a link are turned into sets again; texts themselves aren't moved.
     wanted = links.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     texts = store(sets.join(wanted, "set_key").select("text_key"), "candidate-texts")
-    again = rows.join(texts, F.xxhash64("text") == F.col("text_key"), "left_semi")
-    shingles = store(_sets(again, size, bands=False).dropDuplicates(["set_key"]), "shingles")
+    shingles = store(_sets(rows, size, texts).join(texts, "text_key", "left_semi").select("set_key", "numbers")
+                     .dropDuplicates(["set_key"]), "shingles")
     nodes = sets.select(F.col("set_key").alias("node"), "label")
     reached = components(store(verified(links, shingles), "verified"), nodes)
     roots = store(nodes.join(reached, "node", "left").select(
