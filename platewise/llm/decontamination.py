@@ -11,6 +11,7 @@ and a text of the same form that fills its slots at random is not.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,8 +27,8 @@ from platewise.llm.words import mix
 
 WINDOW = 5
 PERCENT = 80
-# Distinct words kept per task before their table starts anew: about 100 MB.
-MAX_WORDS = 400_000
+# Distinct words kept per task before their table starts anew: about 30 MB.
+MAX_WORDS = 150_000
 
 UNITS = set(
     "mm cm m km in ft yd mi inch inches foot feet yard yards mile miles meter meters metre metres kilometer "
@@ -48,9 +49,7 @@ class Templates(dict):
 
     def __init__(self) -> None:
         super().__init__()
-        self.kind: list[int] = []
-        self.code: list[int] = []
-        self.value: list[int] = []
+        self.kind, self.code, self.value = array("b"), array("Q"), array("Q")
         self._kept = tuple(np.zeros(1024, kind) for kind in (np.int64, np.uint64, np.uint64))
         self._filled = 0
 

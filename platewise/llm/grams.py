@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # Texts are worked through in blocks of this many bytes, so that memory stays
 # bounded however long a text is; neighbouring blocks overlap by n - 1 bytes.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 _STEP = np.uint64(0x100000001B3)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 

@@ -125,7 +125,8 @@ def extract(source: str, learned: dict[tuple[str, str], float]) -> str:
     start = first = last = 0
     for i, part in enumerate(parts):
         what = "word" if part[0] == "text" else "tag"
-        size = len(part[4].split()) if what == "word" else 1
+        # What is left out anyway doesn't part the text around it.
+        size = 1 if what == "tag" else 0 if part[3] else len(part[4].split())
         total += size * learned.get((what, part[1]), PRIOR[what])
         if total <= 0:
             total, start = 0.0, i + 1

@@ -16,8 +16,8 @@ import numpy as np
 END_OF_TEXT = "<|endoftext|>"
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 RANK_FILE = "byte_bpe_50k.tiktoken"
-# Distinct words kept per task before the table starts anew: about 100 MB.
-MAX_WORDS = 500_000
+# Distinct words kept per task before the table starts anew: about 60 MB.
+MAX_WORDS = 300_000
 
 # White space next to a space, or a space at the end: there a space may belong
 # to the token before it, so the text can't be cut at its spaces.

@@ -8,7 +8,7 @@ import numpy as np
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 # Texts are worked through in blocks of about this many bytes, cut between words.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 _PLACES = np.random.default_rng(20_240_229).integers(1, 2**63, 4096, np.uint64) | np.uint64(1)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 _HALF = np.uint64(32)
