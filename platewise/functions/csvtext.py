@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 # Tokens that load as null (after unquoting), as in the stage file format.
 NULL_TOKENS = ("", "NULL")
 
-# A comma is a separator when an even number of quotes follows it on the line.
-_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*\\z)'
+# A comma and the field after it, whose quoted parts may hold commas; one pass over the line.
+_FIELD = ',((?:[^",]++|"[^"]*+")*+)'
 _QUOTED = '(?s)^"(.*)"\\z'
 
 INTEGER_PATTERN = r"^[+-]?\d+\z"
@@ -46,7 +46,7 @@ def split_fields(line: Column) -> Column:
     text = strip_cr(line)
     quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
     balanced = F.when(quotes % 2 == 1, F.concat(text, F.lit('"'))).otherwise(text)
-    raw = F.split(balanced, _SEPARATOR, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), balanced), F.lit(_FIELD), F.lit(1))
 
     def unquote(field: Column) -> Column:
         inner = F.regexp_extract(field, _QUOTED, 1)

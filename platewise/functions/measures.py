@@ -36,9 +36,15 @@ def money_mean_rounded(c: str | Column, scale: int = 2) -> Column:
     return F.round(F.try_divide(F.sum(col), F.count(col)), scale).cast(f"decimal(38,{scale})")
 
 
-def double_mean_rounded(c: str | Column, scale: int = 2) -> Column:
-    """Mean of a DOUBLE column rounded half away from zero to DECIMAL(38,scale)."""
-    return F.round(F.avg(c), scale).cast(f"decimal(38,{scale})")
+def ratio_mean_rounded(part: str, whole: str, scale: int = 2) -> Column:
+    """Mean of the rows' ratios in DECIMAL, rounded half away from zero; rows without a ratio don't count.
+
+    Rounding to ten places first gives ratios that don't end, such as thirds,
+    the value that their exact mean has.
+    """
+    ratio = F.try_divide(F.col(part), F.col(whole))
+    mean = F.try_divide(F.sum(ratio), F.count(ratio))
+    return F.round(F.round(mean, 10), scale).cast(f"decimal(38,{scale})")
 
 
 def over_budget(expense: Column, budget: Column) -> Column:

@@ -122,9 +122,10 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     shared_dir(spark)
     facts = run_all({
-        name: (lambda t=table: snapshots.once_per_key(
-            snapshots.newest_export(raw.get(t)).drop("export_file"), ["id"]).checkpoint())
-        for name, table in (("orders", "food_orders"), ("lines", "order_details"))})
+        name: (lambda t=table, c=columns: snapshots.once_per_key(
+            snapshots.newest_export(raw.get(t)).select("id", *c), ["id"]).checkpoint())
+        for name, table, columns in (("orders", "food_orders", ["restaurant_id"]),
+                                     ("lines", "order_details", ["order_id", "meal_id"]))})
     orders, lines = facts["orders"], facts["lines"]
     restaurants, meals = raw.restaurants, raw.meals
     return quality.foreign_key_report([

@@ -347,7 +347,7 @@ GOLD_REVENUE_BY_CITY_SQL = _gold_revenue("restaurant_city", with_avg=False)
 GOLD_REVENUE_BY_MONTH_SQL = _gold_revenue("CAST(date_trunc('month', order_date) AS DATE) AS order_month")
 
 # Means of a DOUBLE ratio are rounded from their shortest decimal text, as Spark does.
-_RATIO_MEAN2 = "CAST(round(CAST(CAST(avg(spending_ratio) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DECIMAL(38,2))"
+_RATIO_MEAN2 = "CAST(round(CAST(CAST(round(avg(spending_ratio), 10) AS VARCHAR) AS DECIMAL(38,18)), 2) AS DECIMAL(38,2))"
 
 GOLD_TOP_SPENDERS_SQL = f"""WITH {_SPENDING}
 SELECT member_id, first_name, surname, city, {_round2('sum(total_expense)')} AS lifetime_expense,

@@ -48,6 +48,6 @@ READ_NULL_TOKEN = "\u0000"
 
 
 def read_snapshot(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read an export back by header with the table's schema."""
+    """Read an export back by header with the table's schema; text may hold line breaks."""
     return (spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", READ_NULL_TOKEN)
-            .option("enforceSchema", "false").option("mode", "FAILFAST").csv(folder))
+            .option("enforceSchema", "false").option("mode", "FAILFAST").option("multiLine", "true").csv(folder))

@@ -49,14 +49,14 @@ class Lake:
 
     def publish(self, df: DataFrame, layer: str, table: str,
                 partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write ``df`` as a new version of ``layer.table`` and return the stored table."""
+        """Write ``df`` as a new version of ``layer.table`` and return that version."""
         path = self.location(layer, table)
         writer = df.write.format("parquet").mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
         self.register(layer, table, path)
-        return self.spark.table(f"`{layer}`.`{table}`")
+        return self.spark.read.parquet(path)
 
     def register(self, layer: str, table: str, path: str) -> None:
         """Point ``layer.table`` at a written folder (an external table)."""

@@ -327,7 +327,7 @@ def parse_total_lines(lines: DataFrame) -> DataFrame:
 # --- typed loads with an inferred schema ------------------------------------------
 
 def infer_types(values: DataFrame, columns) -> dict[str, str]:
-    """Spark type per text column: bigint, double, date or string.
+    """Spark type per text column: bigint, decimal(38,0), double, date or string.
 
     One aggregation checks every column at once (a single pass); only the
     one-row summary reaches the driver.
@@ -337,6 +337,8 @@ def infer_types(values: DataFrame, columns) -> dict[str, str]:
         v = F.col(c)
         checks += [
             F.bool_and(v.isNull() | v.rlike(csv.INTEGER_PATTERN)).alias(f"{c}__int"),
+            F.bool_and(v.isNull() | v.try_cast("bigint").isNotNull()).alias(f"{c}__fits"),
+            F.bool_and(v.isNull() | v.try_cast("decimal(38,0)").isNotNull()).alias(f"{c}__wide"),
             F.bool_and(v.isNull() | v.rlike(csv.DECIMAL_PATTERN)).alias(f"{c}__num"),
             F.bool_and(v.isNull() | v.rlike(csv.DATE_PATTERN)).alias(f"{c}__date"),
             F.count(v).alias(f"{c}__n"),
@@ -347,7 +349,8 @@ def infer_types(values: DataFrame, columns) -> dict[str, str]:
         if not summary[f"{c}__n"]:
             types[c] = "string"
         elif summary[f"{c}__int"]:
-            types[c] = "bigint"
+            # Ids too large for BIGINT keep all their digits.
+            types[c] = "bigint" if summary[f"{c}__fits"] else "decimal(38,0)" if summary[f"{c}__wide"] else "string"
         elif summary[f"{c}__num"]:
             types[c] = "double"
         elif summary[f"{c}__date"]:
@@ -360,12 +363,16 @@ def infer_types(values: DataFrame, columns) -> dict[str, str]:
 def inferred_csv(lines: DataFrame, header: list[str]) -> DataFrame:
     """Data lines (after each version's header) typed by inference per column.
 
-    ``header`` names the columns by position; integer-only columns become
-    BIGINT, numeric ones DOUBLE, ``yyyy-MM-dd`` ones DATE and the rest stay
+    ``header`` names the columns wanted; each file version's own first line
+    tells where they are, and a column it lacks is null.  Integer-only columns
+    become BIGINT (DECIMAL or text where too large), numeric ones DOUBLE, ``yyyy-MM-dd`` ones DATE and the rest stay
     text, as a header-and-infer CSV read would give.
     """
-    split = mark_first_lines(split_lines(lines)).where(~F.col("is_first"))
-    raw = split.select(*LINE_ID, *[csv.field(F.col("fields"), i).alias(c) for i, c in enumerate(header)])
+    split = mark_first_lines(split_lines(lines))
+    named = split.where("is_first").select("file_path", "landed_at", F.col("fields").alias("names"))
+    rows = split.where(~F.col("is_first")).join(named, ["file_path", "landed_at"])
+    place = lambda c: F.array_position("names", F.lit(c)).cast("int")
+    raw = rows.select(*LINE_ID, *[F.when(place(c) > 0, F.get("fields", place(c) - 1)).alias(c) for c in header])
     types = infer_types(raw, header)
     return raw.select(*[F.col(c).try_cast(types[c]).alias(c) for c in header], "file_path", "line_no")
 

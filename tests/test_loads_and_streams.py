@@ -115,12 +115,13 @@ def test_manifest_counts_newest_version_bytes(spark):
 def test_export_round_trip(spark, tmp_path):
     # Text values made up for the test: commas, quotes, spaces, empty and null.
     rows = [(1, "a,b", D("1.50"), dt.date(2024, 1, 2)), (2, 'say "hi" ', None, None),
-            (3, "", D("0.00"), dt.date(2025, 7, 1)), (4, None, D("-2.25"), None)]
+            (3, "", D("0.00"), dt.date(2025, 7, 1)), (4, None, D("-2.25"), None),
+            (5, "a\nb", None, None), (6, "a\rb", None, None), (7, "a\r\nb\n", None, None)]
     schema = "id bigint, name string, price decimal(18,2), day date"
     df = spark.createDataFrame(rows, schema)
     at = dt.datetime(2025, 7, 1, 2, 15, tzinfo=dt.timezone.utc)
     folder, written = export_snapshot(df, str(tmp_path), "things", at)
-    assert written == 4 and folder.endswith("things/things_20250701T021500")
+    assert written == 7 and folder.endswith("things/things_20250701T021500")
     back = read_snapshot(spark, folder, df.schema)
     assert sorted(back.collect()) == sorted(df.collect())
     try:
