@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm.sift import make_sift, passes
-from platewise.llm.store import store
+from platewise.llm.store import bound_batches, store
 from platewise.llm.words import mix
 
 WINDOW = 5
@@ -150,6 +150,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
     (how many were found) and item_windows; a pair once, however often the row
     repeats.
     """
+    bound_batches(docs.sparkSession)
     bench = store(benchmark_windows(items, item_id, item_text), "benchmark-windows")
     shared = SparkSession.active().sparkContext.broadcast(make_sift(bench.select("window")))
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.grams import gram_codes, slots
+from platewise.llm.store import bound_batches
 
 UNKNOWN = "und"
 # Families by language code; any other language is a family of its own.
@@ -105,6 +106,7 @@ class LanguageModel:
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE_ROWS) -> LanguageModel:
     """A model from about ``sample`` rows of each language, chosen by a hash of their text."""
+    bound_batches(labelled.sparkSession)
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         "text is not null and lang is not null")
     sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}

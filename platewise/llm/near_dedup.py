@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm.sift import make_sift, passes
-from platewise.llm.store import store, store_rows
+from platewise.llm.store import bound_batches, store, store_rows
 from platewise.llm.words import mix, shingle_set, word_hashes
 
 SHINGLE = 5
@@ -72,6 +72,7 @@ def _sets(docs: DataFrame, size: int, texts: DataFrame | None = None) -> DataFra
     they are its shingles, and most other texts are passed over.  A text
     without words has an empty set_key.
     """
+    bound_batches(docs.sparkSession)
     wanted = None if texts is None else SparkSession.active().sparkContext.broadcast(make_sift(texts))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.llm.store import bound_batches
 from platewise.llm.tokens import Encoder, tokenizer_folder
 
 SCHEMA = ("doc_id long, start long, length long, doc_tokens long, "
@@ -118,6 +119,7 @@ def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         if rest:
             yield _batch(deal())
 
+    bound_batches(docs.sparkSession)
     return docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string")).mapInArrow(packed, SCHEMA)
 
 

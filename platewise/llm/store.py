@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from platewise.session import shared_dir
 
+# Rows go to Python workers in batches of this many bytes, however long their texts are.
+BATCH_BYTES = 4 << 20
+BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def store(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder of the shared location, read back from there."""
@@ -34,6 +38,16 @@ def store_rows(docs: DataFrame, name: str) -> DataFrame:
                              F.struct("*").alias("document")), name)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Bound what executors and their Python workers hold of whole texts at a time.
+
+    Spark counts the rows of a batch only, and ten thousand texts may be any
+    size.  The session keeps the setting; a limit that it already has stays.
+    """
+    if spark.conf.get(BATCH_CONF, None) in (None, str(2**31 - 1)):
+        spark.conf.set(BATCH_CONF, str(BATCH_BYTES))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of a data folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
