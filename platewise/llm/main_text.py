@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.llm.store import bound_batches
+
 # Labelled pages that the weights are learned from, at most about this many.
 SAMPLE_PAGES = 2000
 
@@ -155,6 +157,7 @@ def learn_weights(pages: DataFrame, source: str = "html", sample: int = SAMPLE_P
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x) for x in zip(*kinds)], ["what", "kind", "inside", "n"])
 
+    bound_batches(pages.sparkSession)
     some = pages.select(F.col(source).cast("string").alias("source")).where("source is not null")
     share = min(1.0, sample / max(1, some.count()))
     chosen = some.where(F.pmod(F.xxhash64("source"), F.lit(1_000_000)) < int(share * 1_000_000))
