@@ -60,18 +60,23 @@ def newest_export(exports: DataFrame, path_col: str = "export_file") -> DataFram
     return exports.where(in_export(token, path_col))
 
 
-def once_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, for inputs whose same-key rows are exact copies."""
-    return df.dropDuplicates(list(keys))
+def once_per_key(df: DataFrame, keys: Sequence[str], whole: bool = False) -> DataFrame:
+    """One row per key, for inputs whose same-key rows are exact copies.
 
+    By key, columns that nobody reads are skipped, but text columns that are
+    read make Spark sort.  Say ``whole`` where all columns are read: equal rows
+    are then collapsed by hash, without a sort.
+    """
+    return df.distinct() if whole else df.dropDuplicates(list(keys))
 
-def current_orders(food_orders: DataFrame) -> DataFrame:
+
+def current_orders(food_orders: DataFrame, whole: bool = False) -> DataFrame:
     """Current orders: the newest export, one row per order id, values as stored."""
     rows = newest_export(food_orders).select(
         F.col("id").alias("order_id"), "order_date", "order_hour",
         "member_id", "restaurant_id", "total_order",
     )
-    return once_per_key(rows, ["order_id"])
+    return once_per_key(rows, ["order_id"], whole)
 
 
 def current_order_details(order_details: DataFrame) -> DataFrame:
@@ -80,18 +85,18 @@ def current_order_details(order_details: DataFrame) -> DataFrame:
     return once_per_key(rows, ["order_detail_id"])
 
 
-def current_members(members: DataFrame) -> DataFrame:
+def current_members(members: DataFrame, whole: bool = False) -> DataFrame:
     """One row per member id of the uploaded member file."""
     rows = members.select(
         F.col("id").alias("member_id"), "first_name", "surname", "sex",
         "email", "city_id", "monthly_budget",
     )
-    return once_per_key(rows, ["member_id"])
+    return once_per_key(rows, ["member_id"], whole)
 
 
 MEMBER_TOTALS_KEY = ("member_id", "year", "month")
 
 
-def current_member_totals(totals: DataFrame) -> DataFrame:
+def current_member_totals(totals: DataFrame, whole: bool = False) -> DataFrame:
     """One row per (member_id, year, month) of the uploaded monthly totals."""
-    return once_per_key(totals, MEMBER_TOTALS_KEY)
+    return once_per_key(totals, MEMBER_TOTALS_KEY, whole)

@@ -14,21 +14,21 @@ from platewise.operators.conform import conform_orders
 from platewise.sources.tables import RawTables
 
 
-def orders(raw: RawTables) -> DataFrame:
-    """Current orders (newest export, one row per id) with padded times."""
-    return conform_orders(snapshots.current_orders(raw.food_orders))
+def orders(raw: RawTables, whole: bool = False) -> DataFrame:
+    """Current orders (newest export, one row per id) with padded times; ``whole`` if all columns are read."""
+    return conform_orders(snapshots.current_orders(raw.food_orders, whole))
 
 
 def order_details(raw: RawTables) -> DataFrame:
     return snapshots.current_order_details(raw.order_details)
 
 
-def members(raw: RawTables) -> DataFrame:
-    return snapshots.current_members(raw.members)
+def members(raw: RawTables, whole: bool = False) -> DataFrame:
+    return snapshots.current_members(raw.members, whole)
 
 
-def member_totals(raw: RawTables) -> DataFrame:
-    return snapshots.current_member_totals(raw.monthly_member_totals)
+def member_totals(raw: RawTables, whole: bool = False) -> DataFrame:
+    return snapshots.current_member_totals(raw.monthly_member_totals, whole)
 
 
 def restaurant_dimension(raw: RawTables) -> DataFrame:

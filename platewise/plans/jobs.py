@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.operators import enrich, gold, marts, quality, reports, snapshots, totals
+from platewise.operators import enrich, gold, marts, patterns, quality, reports, snapshots, totals
 from platewise.operators.conform import conform_meals
 from platewise.plans import frames
 from platewise.plans.concurrent import run_all
@@ -27,7 +27,7 @@ def _publish(spark: SparkSession, df: DataFrame, layer: str, table: str) -> Data
 
 def current_orders(spark: SparkSession, root: str) -> DataFrame:
     """Newest export of orders, one row per order id, values as stored."""
-    built = snapshots.current_orders(RawTables(spark, root).food_orders)
+    built = snapshots.current_orders(RawTables(spark, root).food_orders, whole=True)
     return _publish(spark, built, "silver", "orders_deduplicated")
 
 
@@ -38,17 +38,17 @@ def current_order_details(spark: SparkSession, root: str) -> DataFrame:
 
 def current_members(spark: SparkSession, root: str) -> DataFrame:
     """Uploaded members, one row per member id, values as stored."""
-    return frames.members(RawTables(spark, root))
+    return frames.members(RawTables(spark, root), whole=True)
 
 
 def current_member_totals(spark: SparkSession, root: str) -> DataFrame:
     """Uploaded monthly totals, one row per member and month, values as stored."""
-    return frames.member_totals(RawTables(spark, root))
+    return frames.member_totals(RawTables(spark, root), whole=True)
 
 
 def silver_conform(spark: SparkSession, root: str) -> DataFrame:
     """Current orders with the time of day padded to HH:mm:ss."""
-    return _publish(spark, frames.orders(RawTables(spark, root)), "silver", "orders_conformed")
+    return _publish(spark, frames.orders(RawTables(spark, root), whole=True), "silver", "orders_conformed")
 
 
 def meals_conformed(spark: SparkSession, root: str) -> DataFrame:
@@ -324,3 +324,22 @@ def top10_spenders(spark: SparkSession, root: str) -> DataFrame:
     table = gold.top_spenders(frames.member_spending(raw))
     return reports.top_k(table, "lifetime_expense", marts.MEMBER_GROUP, 10)
 
+
+# --- patterns -------------------------------------------------------------------
+
+def cuisine_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue of each cuisine from month to month, with its share and change."""
+    return patterns.cuisine_trends(frames.orders_enriched(RawTables(spark, root)))
+
+
+def overspend_by_cuisine(spark: SparkSession, root: str) -> DataFrame:
+    """Cuisines ordered in months of overspending, compared with other months."""
+    raw = RawTables(spark, root)
+    status = marts.member_budget_status(frames.member_totals(raw))
+    return patterns.overspend_by_cuisine(frames.orders_enriched(raw), status)
+
+
+def meals_ordered_together(spark: SparkSession, root: str) -> DataFrame:
+    """The five meals most often ordered with each meal."""
+    raw = RawTables(spark, root)
+    return patterns.meals_ordered_together(frames.order_details(raw), raw.meals)

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators import snapshots
-from platewise.operators.conform import conform_orders
+from platewise.operators import history, snapshots
 from platewise.operators.upsert import upsert
-from platewise.sources import stage
+from platewise.plans import frames
 from platewise.plans.concurrent import run_all
+from platewise.sources import stage
 from platewise.sources.lake import Lake
 from platewise.sources.tables import RawTables
 
@@ -97,69 +97,72 @@ def landing_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 # --- upserts --------------------------------------------------------------------
 
-ORDER_COLUMNS = ("order_id", "order_date", "order_hour", "member_id", "restaurant_id", "total_order")
+def _merge(lake: Lake, parsed: DataFrame, current: DataFrame, keys: list[str], columns: tuple[str, ...],
+           bad_table: str, table: str) -> DataFrame:
+    """Merge the good lines into ``current``, store the result in silver and the bad lines in quarantine."""
+    for layer in ("quarantine", "silver"):
+        lake.ensure_layer(layer)
+    merged = upsert(current, parsed.where(F.col("reason").isNull()), keys, columns)
+    stored = run_all({
+        "bad": lambda: lake.publish(stage.bad_lines(parsed), "quarantine", bad_table),
+        "merged": lambda: lake.publish(merged, "silver", table),
+    })
+    return stored["merged"]
 
 
-def landed_orders(raw: RawTables) -> DataFrame:
-    """Good order lines of every landed version, with landed_at and line_no."""
+def merge_orders(lake: Lake, raw: RawTables, current: DataFrame | None = None) -> DataFrame:
+    """Current orders (or the given ones) merged with every landed version of the order files."""
     parsed = stage.parse_order_lines(_all_versions(raw, stage.ORDERS_FOLDER))
-    return parsed.where(F.col("reason").isNull())
+    current = frames.orders(raw, whole=True) if current is None else current
+    return _merge(lake, parsed, current, ["order_id"], stage.ORDER_ROW, "orders_upsert_lines", "orders_merged")
 
 
-def merged_orders(raw: RawTables, landed: DataFrame | None = None) -> DataFrame:
-    current = conform_orders(snapshots.current_orders(raw.food_orders))
-    return upsert(current, landed_orders(raw) if landed is None else landed, ["order_id"], ORDER_COLUMNS)
+MEMBER_COLUMNS = ("member_id", "first_name", "surname", "sex", "email", "city_id", "monthly_budget")
 
 
-def orders_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current orders merged by id with every good landed order line."""
-    raw = RawTables(spark, root)
-    lake = Lake(spark)
-    parsed = stage.parse_order_lines(_all_versions(raw, stage.ORDERS_FOLDER))
-    for layer in ("quarantine", "silver"):
-        lake.ensure_layer(layer)
-    stored = run_all({
-        "bad": lambda: lake.publish(stage.bad_lines(parsed), "quarantine", "orders_upsert_lines"),
-        "merged": lambda: lake.publish(merged_orders(raw, parsed.where(F.col("reason").isNull())),
-                                       "silver", "orders_merged"),
-    })
-    return stored["merged"]
+def landed_members(raw: RawTables) -> DataFrame:
+    """Parsed member lines of every landed version, with a ``reason`` where a line is bad."""
+    return stage.parse_member_lines(_all_versions(raw, stage.MEMBERS_FOLDER)).withColumnRenamed("id", "member_id")
 
 
-MEMBER_COLUMNS = ("member_id", "first_name", "surname", "sex", "email", "city_id", "monthly_budget")
+def merge_members(lake: Lake, raw: RawTables) -> DataFrame:
+    """Uploaded members merged with every landed version of the member files."""
+    return _merge(lake, landed_members(raw), frames.members(raw, whole=True), ["member_id"], MEMBER_COLUMNS,
+                  "members_lines", "members_merged")
 
 
-def members_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Members merged by id with every good landed member line."""
-    raw = RawTables(spark, root)
-    parsed = stage.parse_member_lines(_all_versions(raw, stage.MEMBERS_FOLDER))
-    landed = parsed.where(F.col("reason").isNull()).withColumnRenamed("id", "member_id")
-    lake = Lake(spark)
-    merged = upsert(snapshots.current_members(raw.members), landed, ["member_id"], MEMBER_COLUMNS)
-    for layer in ("quarantine", "silver"):
-        lake.ensure_layer(layer)
-    stored = run_all({
-        "bad": lambda: lake.publish(stage.bad_lines(parsed), "quarantine", "members_lines"),
-        "merged": lambda: lake.publish(merged, "silver", "members_merged"),
-    })
-    return stored["merged"]
+def merge_member_totals(lake: Lake, raw: RawTables, current: DataFrame | None = None) -> DataFrame:
+    """Uploaded monthly totals (or the given ones) merged with every landed version of their files."""
+    parsed = stage.parse_total_lines(_all_versions(raw, stage.TOTALS_FOLDER))
+    current = frames.member_totals(raw, whole=True) if current is None else current
+    return _merge(lake, parsed, current, list(snapshots.MEMBER_TOTALS_KEY), stage.TOTALS_FIELDS,
+                  "member_totals_lines", "member_totals_merged")
+
+
+def orders_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Current orders merged by id with every good landed order line."""
+    return merge_orders(Lake(spark), RawTables(spark, root))
 
 
-TOTALS_COLUMNS = stage.TOTALS_FIELDS
+def members_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Members merged by id with every good landed member line."""
+    return merge_members(Lake(spark), RawTables(spark, root))
 
 
 def member_totals_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Monthly totals merged by member and month with every good landed totals line."""
-    raw = RawTables(spark, root)
-    parsed = stage.parse_total_lines(_all_versions(raw, stage.TOTALS_FOLDER))
-    landed = parsed.where(F.col("reason").isNull())
-    lake = Lake(spark)
-    current = snapshots.current_member_totals(raw.monthly_member_totals)
-    merged = upsert(current, landed, list(snapshots.MEMBER_TOTALS_KEY), TOTALS_COLUMNS)
+    return merge_member_totals(Lake(spark), RawTables(spark, root))
+
+
+def member_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state of each member with the time it held, also of overwritten member files."""
+    raw, lake = RawTables(spark, root), Lake(spark)
+    parsed = landed_members(raw)
     for layer in ("quarantine", "silver"):
         lake.ensure_layer(layer)
+    states = history.member_states(frames.members(raw, whole=True), parsed.where(F.col("reason").isNull()))
     stored = run_all({
-        "bad": lambda: lake.publish(stage.bad_lines(parsed), "quarantine", "member_totals_lines"),
-        "merged": lambda: lake.publish(merged, "silver", "member_totals_merged"),
+        "bad": lambda: lake.publish(stage.bad_lines(parsed), "quarantine", "members_lines"),
+        "states": lambda: lake.publish(states, "silver", "member_history"),
     })
-    return stored["merged"]
+    return stored["states"]

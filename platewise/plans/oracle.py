@@ -443,6 +443,55 @@ SELECT file_path, landed_at, CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGI
        CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS rows_rejected
 FROM ojudged GROUP BY file_path, landed_at"""
 
+# --- landed lines merged into current tables --------------------------------------
+
+# The same rules over every version of every file, not only over what the stage holds now.
+_ALL_ORDER_LINES = _ORDER_LINES.replace(_STAGE_NOW, "\nstage_now AS (SELECT * FROM staged_lines)")
+
+MERGED_ORDERS_SQL = f"""WITH {_PADDED_ORDERS}, {_ALL_ORDER_LINES},
+winners AS (
+  SELECT * FROM ojudged WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY landed_at DESC, line_no DESC, file_path DESC) = 1
+)
+SELECT order_id, order_date, order_hour, member_id, restaurant_id, total_order FROM winners
+UNION ALL
+SELECT * FROM padded_orders WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM winners)"""
+
+# --- patterns ---------------------------------------------------------------------
+
+CUISINE_TRENDS_SQL = f"""WITH {_ORDERS_ENRICHED},
+monthly AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, restaurant_type,
+         count(*) AS total_orders, sum(total_order) AS total_revenue
+  FROM orders_enr GROUP BY ALL
+),
+of_month AS (SELECT order_month, sum(total_revenue) AS revenue FROM monthly GROUP BY ALL)
+SELECT m.order_month, m.restaurant_type, m.total_orders, m.total_revenue,
+       CAST(m.total_revenue AS DOUBLE) / nullif(CAST(o.revenue AS DOUBLE), 0), m.total_revenue - p.total_revenue
+FROM monthly m JOIN of_month o ON m.order_month IS NOT DISTINCT FROM o.order_month
+LEFT JOIN monthly p ON p.order_month = m.order_month - INTERVAL 1 MONTH
+  AND p.restaurant_type IS NOT DISTINCT FROM m.restaurant_type"""
+
+OVERSPEND_BY_CUISINE_SQL = f"""WITH {_ORDERS_ENRICHED}, {_CUR_TOTALS},
+marked AS (
+  SELECT o.*, CASE WHEN t.member_id IS NOT NULL THEN coalesce(t.total_expense > t.monthly_budget, false) END AS over
+  FROM orders_enr o LEFT JOIN cur_totals t
+    ON o.member_id = t.member_id AND year(o.order_date) = t.year AND month(o.order_date) = t.month
+),
+revenue AS (SELECT over, CAST(sum(total_order) AS DOUBLE) AS revenue FROM marked GROUP BY ALL)
+SELECT m.over, restaurant_type, count(*), count(DISTINCT member_id), sum(total_order),
+       CAST(sum(total_order) AS DOUBLE) / nullif(any_value(r.revenue), 0)
+FROM marked m JOIN revenue r ON m.over IS NOT DISTINCT FROM r.over GROUP BY m.over, restaurant_type"""
+
+MEALS_ORDERED_TOGETHER_SQL = f"""WITH {_CUR_LINES},
+bought AS (SELECT DISTINCT order_id, meal_id FROM cur_lines
+           WHERE order_id IS NOT NULL AND meal_id IN (SELECT id FROM meals)),
+pairs AS (SELECT a.meal_id, b.meal_id AS companion_id, count(*) AS n
+          FROM bought a JOIN bought b ON a.order_id = b.order_id AND a.meal_id <> b.meal_id GROUP BY ALL),
+placed AS (SELECT *, row_number() OVER (PARTITION BY meal_id ORDER BY n DESC, companion_id) AS position FROM pairs)
+SELECT meal_id, position, companion_id, n, n / (SELECT count(*) FROM bought b WHERE b.meal_id = p.meal_id)
+FROM placed p WHERE position <= 5"""
+
 ORACLE_SQL = {
     "current_orders": CURRENT_ORDERS_SQL,
     "current_order_details": CURRENT_ORDER_DETAILS_SQL,
@@ -490,4 +539,8 @@ ORACLE_SQL = {
     "order_drop_quarantine": STAGED_BAD_ORDER_LINES_SQL,
     "csv_typed": STAGED_MEMBERS_BY_POSITION_SQL,
     "landing_load_counts": LANDING_LOAD_COUNTS_SQL,
+    "orders_upsert": MERGED_ORDERS_SQL,
+    "cuisine_trends": CUISINE_TRENDS_SQL,
+    "overspend_by_cuisine": OVERSPEND_BY_CUISINE_SQL,
+    "meals_ordered_together": MEALS_ORDERED_TOGETHER_SQL,
 }

@@ -17,7 +17,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators import enrich, gold, marts, reports, snapshots
-from platewise.operators.conform import conform_orders
 from platewise.plans import frames
 from platewise.plans.concurrent import run_all
 from platewise.plans.jobs import AUDITED_TABLES
@@ -43,7 +42,7 @@ def build_silver(lake: Lake, raw: RawTables) -> dict[str, DataFrame]:
     menu = enrich.meal_dimension(raw.meals, raw.meal_types, raw.serve_types)
 
     def orders_chain() -> dict[str, DataFrame]:
-        orders = lake.publish(conform_orders(snapshots.current_orders(raw.food_orders)), "silver", "orders")
+        orders = lake.publish(frames.orders(raw, whole=True), "silver", "orders")
         commission = lake.publish(enrich.orders_with_commission(orders, restaurants),
                                   "silver", "orders_with_commission")
         enriched = lake.publish(commission.select(*enrich.ORDERS_ENRICHED_COLUMNS), "silver", "orders_enriched")
@@ -55,13 +54,12 @@ def build_silver(lake: Lake, raw: RawTables) -> dict[str, DataFrame]:
         return {"order_details": lines, "order_details_enriched": enriched}
 
     def members_chain() -> dict[str, DataFrame]:
-        members = lake.publish(snapshots.current_members(raw.members), "silver", "members")
+        members = lake.publish(frames.members(raw, whole=True), "silver", "members")
         enriched = lake.publish(enrich.enrich_members(members, raw.cities), "silver", "members_enriched")
         return {"members": members, "members_enriched": enriched}
 
     def totals_chain() -> dict[str, DataFrame]:
-        totals = lake.publish(snapshots.current_member_totals(raw.monthly_member_totals),
-                              "silver", "member_totals")
+        totals = lake.publish(frames.member_totals(raw, whole=True), "silver", "member_totals")
         spending = lake.publish(enrich.member_spending(totals), "silver", "member_spending")
         return {"member_totals": totals, "member_spending": spending}
 
@@ -124,10 +122,12 @@ def silver_build(spark: SparkSession, root: str) -> DataFrame:
 
 def layer_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish the five gold tables into the gold layer and list what was published."""
-    raw = RawTables(spark, root)
-    commission, spending = frames.orders_commission(raw), frames.member_spending(raw)
-    silver = {"orders_with_commission": commission, "member_spending": spending}
-    return publish_gold(Lake(spark), gold_frames(silver))
+    raw, lake = RawTables(spark, root), Lake(spark)
+    silver = publish_all(lake, "silver", {
+        "orders_with_commission": frames.orders_commission(raw, frames.orders(raw, whole=True)),
+        "member_spending": enrich.member_spending(frames.member_totals(raw, whole=True)),
+    })
+    return publish_gold(lake, gold_frames(silver))
 
 
 def sql_warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -135,7 +135,7 @@ def sql_warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark)
     register_raw(lake, root, "raw")
     raw = RawTables(spark, root)
-    orders = conform_orders(snapshots.current_orders(raw.food_orders))
+    orders = frames.orders(raw, whole=True)
     lake.ensure_layer("audit")
     staged = publish_all(lake, "staging", {
         "orders_enriched": enrich.enrich_orders(
@@ -143,8 +143,8 @@ def sql_warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
         "order_details_enriched": enrich.enrich_order_details(
             snapshots.current_order_details(raw.order_details),
             enrich.meal_dimension(raw.meals, raw.meal_types, raw.serve_types)),
-        "members_enriched": enrich.enrich_members(snapshots.current_members(raw.members), raw.cities),
-        "member_totals": snapshots.current_member_totals(raw.monthly_member_totals),
+        "members_enriched": enrich.enrich_members(frames.members(raw, whole=True), raw.cities),
+        "member_totals": frames.member_totals(raw, whole=True),
     })
     lake.publish(reports.row_counts([(t, read_table(spark, root, t)) for t in AUDITED_TABLES]),
                  "audit", "raw_row_counts")

@@ -2,7 +2,7 @@
 
 Publishing never deletes or overwrites files: each publication writes a new
 version folder ``<root>/<layer>/<table>/v=<version>`` and then points the catalog
-table ``<layer>.<table>`` at it (dropping an external table keeps its files).
+table ``<layer>.<table>`` at it (an external table, whose old files stay).
 Readers therefore never see a half-written table, a failed write leaves the
 previous version in place, and a job that loses executors can be rerun.
 Removing old versions is a retention task outside these jobs.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from platewise.session import lake_dir
 
 
-# Catalog pointer swaps (drop + create) of concurrent publishers are serialized;
+# Catalog pointer swaps of concurrent publishers are serialized;
 # the data writes themselves run in parallel.
 _CATALOG_LOCK = threading.Lock()
 
@@ -59,11 +59,21 @@ class Lake:
         return self.spark.read.parquet(path)
 
     def register(self, layer: str, table: str, path: str) -> None:
-        """Point ``layer.table`` at a written folder (an external table)."""
+        """Point ``layer.table`` at a written folder (an external table).
+
+        A table that keeps its columns is repointed in place, so readers always
+        find it; only one whose columns change is dropped and made anew.
+        """
         self.ensure_layer(layer)
+        name = f"`{layer}`.`{table}`"
+        columns = self.spark.read.parquet(path).dtypes
         with _CATALOG_LOCK:
-            self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{table}`")
-            self.spark.catalog.createTable(f"`{layer}`.`{table}`", path=path, source="parquet")
+            if self.spark.catalog.tableExists(name):
+                if self.spark.table(name).dtypes == columns:
+                    self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+                    return
+                self.spark.sql(f"DROP TABLE {name}")
+            self.spark.catalog.createTable(name, path=path, source="parquet")
 
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(f"`{layer}`.`{table}`")

@@ -41,8 +41,8 @@ LINE_ID = ("file_path", "landed_at", "line_no")
 
 # --- reading a folder of files ------------------------------------------------
 
-def read_stage(spark: SparkSession, stage_dir: str) -> DataFrame:
-    """Lines of every file under ``stage_dir`` (file_path relative to it).
+def read_stage(spark: SparkSession, stage_dir: str, paths: list[str] | None = None) -> DataFrame:
+    """Lines of every file under ``stage_dir``, or of ``paths`` there (file_path relative to it).
 
     Files are read line by line and stay splittable, so a large file is
     spread over many tasks.  Line numbers are still exact: each file block
@@ -58,7 +58,7 @@ def read_stage(spark: SparkSession, stage_dir: str) -> DataFrame:
     relative = F.regexp_replace(F.col("_metadata.file_path"),
                                 r"^.*?" + _quote_regex(_strip_scheme(root)), "")
     raw = (spark.read.format("text").option("lineSep", "\n")
-           .option("recursiveFileLookup", "true").load(stage_dir))
+           .option("recursiveFileLookup", "true").load(paths or stage_dir))
     lines = raw.select(
         relative.alias("file_path"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),

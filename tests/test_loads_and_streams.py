@@ -8,8 +8,9 @@ import tempfile
 import time
 from decimal import Decimal as D
 
-from conftest import data_dir
-from platewise.operators import seed
+from conftest import assert_same_rows, data_dir
+from platewise.operators import enrich, gold, marts, seed
+from platewise.operators.upsert import upsert
 from platewise.plans.database import export_inputs, snapshot_export
 from platewise.sources import stage
 from platewise.sources.export import export_snapshot, read_snapshot
@@ -227,25 +228,46 @@ def test_file_stream_ingests_each_path_once_across_restarts(spark):
     assert [(r.line_no, r.reason) for r in bad] == [(2, "bad_value")]
 
 
-def test_refresh_raises_old_month_once(spark):
-    work = tempfile.mkdtemp(prefix="platewise-refresh-test-")
+ORDERS = ("order_id bigint, order_date date, order_hour string, member_id bigint, restaurant_id bigint, "
+          "total_order decimal(18,2)")
+
+
+def _restaurants(spark):
+    return enrich.RestaurantTables(
+        spark.createDataFrame([(1, "Uno", 1, 1, D("0.10")), (2, "Due", 2, 1, D("0.20"))],
+                              "id int, restaurant_name string, restaurant_type_id int, city_id int, "
+                              "income_persentage decimal(10,6)"),
+        spark.createDataFrame([(1, "Pizza"), (2, "Grill")], "id int, restaurant_type string"),
+        spark.createDataFrame([(1, "Rome")], "id int, city string"))
+
+
+def test_refresh_raises_old_month_once_and_applies_corrections(spark, tmp_path):
+    work = str(tmp_path)
     lake = Lake(spark, root=f"{work}/lake")
-    current = spark.createDataFrame(
-        [(1, dt.date(2024, 1, 5), "09:00:00", 1, 2, D("10.00"))],
-        "order_id bigint, order_date date, order_hour string, member_id bigint, restaurant_id bigint, "
-        "total_order decimal(18,2)")
-    _land(f"{work}/stage", "landing/orders/late.csv", "7,2024-01-20,12:00:00,1,2,5.00\n",
-          dt.datetime(2025, 7, 1, 9))
+    current = spark.createDataFrame([(1, dt.date(2024, 1, 5), "09:00:00", 1, 2, D("10.00"))], ORDERS)
+
+    def run():
+        refresh.start_refresh(spark, f"{work}/stage", current, _restaurants(spark), work, lake).awaitTermination()
+
+    def rows(layer, name):
+        return sorted(map(tuple, lake.table(layer, name).collect()), key=repr)
+
+    _land(f"{work}/stage", "landing/orders/late.csv", "7,2024-01-20,12:00:00,1,2,5.00\n", dt.datetime(2025, 7, 1, 9))
     for _ in range(2):
-        refresh.start_refresh(spark, f"{work}/stage", current, work, lake).awaitTermination()
-        time.sleep(0.1)
-    report = lake.table("mart", "revenue_by_month").collect()
-    assert [(r.order_month, r.total_orders, r.total_revenue) for r in report] == \
-        [(dt.date(2024, 1, 1), 2, D("15.00"))]
-    handler = refresh.MonthlyRevenueRefresher(spark, lake, current, f"{work}/landed")
-    replay = handler.landed().unionByName(handler.landed())
-    again = handler.report(replay).collect()
-    assert [(r.total_orders, r.total_revenue) for r in again] == [(2, D("15.00"))]
+        run()
+        assert rows("mart", "revenue_by_month") == [(dt.date(2024, 1, 1), 2, D("15.00"))]
+        assert rows("mart", "revenue_by_cuisine") == [("Grill", 2, D("15.00"), 7.5)]
+        assert rows("mart", "revenue_by_city") == [("Rome", 2, D("15.00"))]
+        assert rows("gold", "revenue_by_cuisine") == [("Grill", 2, D("15.00"), D("3.00"), D("7.50"))]
+    # The same file again, overwritten with another restaurant and total.
+    _land(f"{work}/stage", "landing/orders/late.csv", "7,2024-01-20,12:00:00,1,1,6.00\n", dt.datetime(2025, 7, 2, 9))
+    run()
+    assert rows("mart", "revenue_by_month") == [(dt.date(2024, 1, 1), 2, D("16.00"))]
+    assert rows("mart", "revenue_by_cuisine") == [("Grill", 1, D("10.00"), 10.0), ("Pizza", 1, D("6.00"), 6.0)]
+    refresher = refresh.OrderReportRefresher(spark, lake, f"{work}/stage", current, _restaurants(spark), work)
+    replay = refresher.totals(refresher.landed().unionByName(refresher.landed()))
+    again = refresh.order_reports(replay)["mart", "revenue_by_month"].collect()
+    assert [(r.total_orders, r.total_revenue) for r in again] == [(2, D("16.00"))]
 
 
 def test_snapshot_export_reads_back_every_table(spark, tmp_path):
@@ -260,29 +282,30 @@ def test_snapshot_export_reads_back_every_table(spark, tmp_path):
         assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
 
 
-def test_incremental_report_equals_full_merge(spark, tmp_path):
-    from platewise.operators.upsert import upsert
-    schema = ("order_id bigint, order_date date, order_hour string, member_id bigint, restaurant_id bigint, "
-              "total_order decimal(18,2)")
+def test_incremental_reports_equal_full_merge(spark, tmp_path):
     current = spark.createDataFrame([
         (1, dt.date(2024, 1, 5), None, 1, 1, D("10.00")),
         (2, dt.date(2024, 2, 5), None, 1, 1, D("20.00")),
         (3, dt.date(2024, 3, 5), None, 1, 1, D("30.00")),
         (4, None, None, 1, 1, D("1.00")),
-    ], schema)
+    ], ORDERS)
     landed = spark.createDataFrame([
         (2, dt.date(2024, 1, 9), None, 1, 1, D("25.00"), "p", dt.datetime(2025, 7, 1), 1),   # moves month
         (2, dt.date(2024, 1, 9), None, 1, 1, D("26.00"), "p", dt.datetime(2025, 7, 2), 1),   # later wins
         (3, dt.date(2024, 3, 5), None, 1, 1, None, "q", dt.datetime(2025, 7, 1), 4),          # total gone
         (5, dt.date(2024, 4, 1), None, 1, 1, D("5.00"), "q", dt.datetime(2025, 7, 1), 5),     # new order
-    ], schema + ", file_path string, landed_at timestamp_ntz, line_no bigint")
-    handler = refresh.MonthlyRevenueRefresher(spark, Lake(spark, root=str(tmp_path / "lake")), current,
-                                              str(tmp_path / "landed"))
-    fast = sorted(map(tuple, handler.report(landed).collect()), key=repr)
-    merged = upsert(current, landed, ["order_id"], list(refresh.ORDER_COLUMNS))
-    full = sorted(map(tuple, refresh.full_report(merged).collect()), key=repr)
-    assert fast == full
-    assert (dt.date(2024, 3, 1), 1, None) in fast and all(r[0] != dt.date(2024, 2, 1) for r in fast)
+    ], ORDERS + ", file_path string, landed_at timestamp_ntz, line_no bigint")
+    dim = _restaurants(spark)
+    refresher = refresh.OrderReportRefresher(spark, Lake(spark, root=str(tmp_path / "lake")), str(tmp_path),
+                                             current, dim, str(tmp_path))
+    fast = refresh.order_reports(refresher.totals(landed))
+    merged = enrich.orders_with_commission(upsert(current, landed, ["order_id"], stage.ORDER_ROW), dim)
+    for (layer, name), report in fast.items():
+        full = getattr({"mart": marts, "gold": gold}[layer], name)(merged, ordered=False)
+        assert report.columns == full.columns
+        assert_same_rows(report.collect(), full.collect())
+    months = [tuple(r) for r in fast["mart", "revenue_by_month"].collect()]
+    assert (dt.date(2024, 3, 1), 1, None) in months and all(r[0] != dt.date(2024, 2, 1) for r in months)
 
 
 def test_loads_from_a_stage_folder(spark, tmp_path):
