@@ -27,26 +27,34 @@ def _all_versions(raw: RawTables, folder: str) -> DataFrame:
     return stage.in_folder(raw.staged_lines, folder)
 
 
+def _not_yet_loaded(lake: Lake, rows: DataFrame) -> DataFrame:
+    """The rows of file versions that the raw orders table doesn't have."""
+    if not lake.spark.catalog.tableExists("raw.orders_landed"):
+        return rows
+    version = ["stage", *stage.VERSION]
+    return rows.join(lake.table("raw", "orders_landed").select(*version).distinct(), version, "left_anti")
+
+
 def csv_skip_bad_rows(spark: SparkSession, root: str) -> DataFrame:
     """Load the staged new-order files, setting bad lines aside.
 
-    Writes the good rows (raw layer), the quarantined lines and a per-file
-    count of loaded and rejected lines; returns the stored good rows.
+    Appends the good rows of file versions that are new to the raw orders
+    table, so that earlier loads stay and loading twice adds nothing.  Also
+    stores the bad lines and a per-file count of loaded and rejected lines.
+    Returns the good rows of all files that are in the stage now.
     """
     parsed = stage.parse_order_lines(_stage_now(RawTables(spark, root), stage.ORDERS_FOLDER))
-    parsed = parsed.persist()
-    try:
-        lake = Lake(spark)
-        for layer in ("quarantine", "audit", "raw"):
-            lake.ensure_layer(layer)
-        stored = run_all({
-            "bad": lambda: lake.publish(stage.bad_lines(parsed), "quarantine", "orders_lines"),
-            "counts": lambda: lake.publish(stage.load_counts(parsed), "audit", "orders_load_counts"),
-            "good": lambda: lake.publish(stage.good_orders(parsed), "raw", "orders_landed"),
-        })
-        return stored["good"]
-    finally:
-        parsed.unpersist()
+    good = parsed.where(F.col("reason").isNull()).select(
+        F.lit(root.rstrip("/")).alias("stage"), *stage.LINE_ID, *stage.ORDER_ROW)
+    lake = Lake(spark)
+    for layer in ("quarantine", "audit", "raw"):
+        lake.ensure_layer(layer)
+    run_all({
+        "bad": lambda: lake.publish(stage.bad_lines(parsed), "quarantine", "orders_lines"),
+        "counts": lambda: lake.publish(stage.load_counts(parsed), "audit", "orders_load_counts"),
+        "good": lambda: lake.append(_not_yet_loaded(lake, good), "raw", "orders_landed"),
+    })
+    return stage.good_orders(parsed)
 
 
 def landing_load_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -58,6 +58,24 @@ class Lake:
         self.register(layer, table, path)
         return self.spark.read.parquet(path)
 
+    def append(self, df: DataFrame, layer: str, table: str) -> None:
+        """Add ``df`` to ``layer.table`` as one load, which readers see whole or not at all.
+
+        Each load is a partition with a folder of its own, which joins the table
+        once it is written; earlier loads are not touched.
+        """
+        self.ensure_layer(layer)
+        load, name = new_run_id(), f"`{layer}`.`{table}`"
+        folder = f"{self.root}/{layer}/{table}"
+        df.write.format("parquet").mode("errorifexists").save(f"{folder}/load={load}")
+        with _CATALOG_LOCK:
+            if not self.spark.catalog.tableExists(name):
+                columns = ", ".join(f"`{c}` {kind}" for c, kind in df.dtypes)
+                self.spark.sql(f"CREATE TABLE {name} ({columns}, load STRING) USING parquet "
+                               f"PARTITIONED BY (load) LOCATION '{folder}'")
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (load = '{load}') "
+                           f"LOCATION '{folder}/load={load}'")
+
     def register(self, layer: str, table: str, path: str) -> None:
         """Point ``layer.table`` at a written folder (an external table).
 

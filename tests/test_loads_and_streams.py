@@ -327,7 +327,8 @@ def test_concurrent_publishes_of_one_table(spark, tmp_path):
     from platewise.plans.concurrent import run_all
     lake = Lake(spark, root=str(tmp_path / "lake"))
     lake.ensure_layer("gold")
-    run_all({str(i): (lambda i=i: lake.publish(spark.range(i + 1), "gold", "same")) for i in range(6)})
+    own = run_all({str(i): (lambda i=i: lake.publish(spark.range(i + 1), "gold", "same")) for i in range(6)})
+    assert [own[str(i)].count() for i in range(6)] == [1, 2, 3, 4, 5, 6]
     assert lake.table("gold", "same").count() in range(1, 7)
     assert len(os.listdir(tmp_path / "lake" / "gold" / "same")) == 6
 

@@ -7,6 +7,7 @@ from decimal import Decimal as D
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from platewise.plans import frames, landed, loads, oracle, refresh
@@ -15,6 +16,7 @@ from platewise.sources.tables import ALL_TABLES, RawTables
 FIRST, SECOND = dt.datetime(2025, 7, 1, 9), dt.datetime(2025, 7, 2, 9)
 MEMBERS = "landing/members/members.csv"
 TOTALS = "landing/monthly_member_totals/totals.csv"
+LINES = "file_path string, landed_at timestamp_ntz, line_no bigint, line string"
 HEADER = "id,first_name,surname,sex,email,city_id,monthly_budget"
 
 
@@ -46,6 +48,23 @@ def folder(spark, tmp_path_factory):
     return root
 
 
+def test_loading_again_adds_only_new_file_versions(spark, tmp_path):
+    def load(*lines):
+        folder = str(tmp_path / "raw")
+        spark.createDataFrame(list(lines), LINES).write.mode("overwrite").parquet(f"{folder}/staged_lines.parquet")
+        spark.catalog.refreshByPath(folder)
+        returned = loads.csv_skip_bad_rows(spark, folder).collect()
+        stored = spark.table("raw.orders_landed").where(F.col("stage") == folder).collect()
+        return sorted(r.order_id for r in returned), sorted(r.order_id for r in stored)
+
+    old = ("landing/orders/a.csv", FIRST, 1, "7,2025-07-01,12:00:00,1,2,9.50")
+    bad = ("landing/orders/a.csv", FIRST, 2, "8,someday,12:00:00,1,2,9.50")
+    new = ("landing/orders/a.csv", SECOND, 1, "9,2025-07-01,12:00:00,1,2,9.50")
+    assert load(old, bad) == ([7], [7])
+    assert load(old, bad) == ([7], [7])
+    assert load(old, bad, new) == ([9], [7, 9])
+
+
 def test_members_upsert(spark, folder):
     rows = loads.members_upsert(spark, folder).collect()
     assert sorted((r.member_id, r.first_name, r.city_id) for r in rows) == [(1, "Ann", 1), (2, "Bo", 1), (3, "Cy", 1)]
