@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.operators import enrich, gold, marts, patterns, quality, reports, snapshots, totals
+from platewise.operators import enrich, forecast, gold, marts, patterns, quality, reports, snapshots, totals
 from platewise.operators.conform import conform_meals
 from platewise.plans import frames
 from platewise.plans.concurrent import run_all
@@ -343,3 +343,8 @@ def meals_ordered_together(spark: SparkSession, root: str) -> DataFrame:
     """The five meals most often ordered with each meal."""
     raw = RawTables(spark, root)
     return patterns.meals_ordered_together(frames.order_details(raw), raw.meals)
+
+
+def overspend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each member is to overspend in the month after the newest one."""
+    return forecast.overspend_forecast(frames.member_totals(RawTables(spark, root)))
