@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
-import time
 from decimal import Decimal as D
 
 from conftest import assert_same_rows, data_dir
