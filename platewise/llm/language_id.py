@@ -148,7 +148,21 @@ def predicted(text: Column, model: LanguageModel) -> Column:
     return predict(text.cast("string"))
 
 
+def _has_letter(text: Column) -> Column:
+
+    @F.pandas_udf("boolean")
+    def has_letter(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda x: bool(x and LETTER.search(x))).astype(bool)
+
+    return has_letter(text.cast("string"))
+
+
 def keep_identified(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose text is in a language; texts that are null or without letters go."""
+    """The rows of ``docs`` whose text is in a language; texts that are null or without letters go.
+
+    Without labelled rows to learn languages from, every text with a letter stays.
+    """
     model = fit(docs, text, lang)
+    if not model.families:
+        return docs.where(_has_letter(F.col(text)))
     return docs.where(predicted(F.col(text), model)["lang"] != UNKNOWN)
