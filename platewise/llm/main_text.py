@@ -28,7 +28,9 @@ from platewise.llm.store import bound_batches
 SAMPLE_PAGES = 2000
 
 # Elements whose content is never shown as text.
-HIDDEN = "script|style|noscript|template|svg|math|iframe|object|head|title|textarea|select|canvas|audio|video"
+HIDDEN = "script|style|noscript|template|svg|math|iframe|object|title|textarea|select|canvas|audio|video"
+# Tags that a page's head may hold beside hidden elements; any other tag, or text, ends it.
+HEAD_TAGS = set("head meta link base basefont bgsound".split())
 # A hidden element, comment or declaration; a tag, its quoted values closed; or text up to the next tag.
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:[^\"'<>]|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>?"
@@ -39,6 +41,8 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
              "small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = {"article", "main"}
+# Elements that hold the main text whatever their marks say, such as <body class="no-sidebar">.
+WHOLE = {"html", "body", "main"}
 # Elements, and words in their class, id or role, that mark no part of the main text.
 BOILERPLATE = set("nav footer aside form button menu dialog".split())
 BOILERPLATE_WORDS = set(
@@ -65,14 +69,24 @@ def read_page(source: str) -> Iterator[tuple]:
     """
     # Open blocks: name, kind, in article, boilerplate.
     open_blocks = [("", "", False, False)]
+    in_head = False
     for token in TOKEN.finditer(source):
         name = token[3]
         if name is None:
             if token[0][0] != "<" or len(token[0]) == 1:
+                if in_head and token[0].isspace():
+                    continue
+                in_head = False
                 _, kind, inside, skipped = open_blocks[-1]
                 yield "text", kind, inside, skipped, token[0]
             continue
         name = name.lower()
+        if name == "head" and not token[2]:
+            in_head = True
+        if in_head:
+            in_head = name in HEAD_TAGS and not (name == "head" and token[2])
+            if name in HEAD_TAGS:
+                continue
         if name in INLINE:
             if name == "br":
                 yield "text", open_blocks[-1][1], open_blocks[-1][2], open_blocks[-1][3], " "
@@ -92,7 +106,10 @@ def read_page(source: str) -> Iterator[tuple]:
         _, _, inside, skipped = open_blocks[-1]
         kind = f"{name}.{marks.split()[0]}" if marks.strip() else name
         inside_now = inside or name in ARTICLE or "articlebody" in marks
-        skip = skipped or _is_boilerplate(name, marks) or (name == "header" and not inside)
+        # An article within another is a reader's comment or a teaser if its marks say so.
+        whole = name in WHOLE or (name == "article" and all(block[0] != "article" for block in open_blocks))
+        skip = (skipped and name not in WHOLE) or (not whole and _is_boilerplate(name, marks)) or (
+            name == "header" and not inside)
         yield "tag", kind, inside, True
         if name not in VOID and not token[0].endswith("/>"):
             open_blocks.append((name, kind, inside_now, skip))
