@@ -3,15 +3,18 @@
 Texts are brought to template form: numbers, units and names become typed
 placeholders.  Windows of the benchmark's templates are joined by hash with
 those of the documents.  Where enough of an item's windows lie together in a
-document, its slots are compared: each value of the item must stand for one
-value of the document throughout, so that a re-parameterised question is caught
-and a text of the same form that fills its slots at random is not.
+document, they are aligned with it and their slots compared: each value of the
+item must stand for one value of the document throughout, so that a
+re-parameterised question is caught and a text of the same form that fills its
+slots at random is not.  Other places where a repetitive item has the same
+template don't count against an alignment.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -132,11 +135,62 @@ FOUND = "array<struct<window:long,place:long,slots:array<long>>>"
 
 
 def benchmark_windows(items: DataFrame, item_id: str, text: str) -> DataFrame:
-    """item_id, item_windows (how many there are), window, item_place and item_slots of each item."""
+    """item_id, item_windows, item_worded, window, item_place and item_slots of each item.
+
+    The first two counts are of all windows and of those with a word beside slots.
+    """
     read = F.pandas_udf(lambda texts: _found(Templates(), texts), FOUND)
     found = items.select(F.col(item_id).alias("item_id"), read(F.col(text).cast("string")).alias("found"))
-    return found.select("item_id", F.size("found").cast("long").alias("item_windows"), F.inline("found")).select(
-        "item_id", "item_windows", "window", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
+    worded = F.filter("found", lambda window: F.array_contains(window["slots"], F.lit(0).cast("long")))
+    return found.select("item_id", F.size("found").cast("long").alias("item_windows"),
+                        F.size(worded).cast("long").alias("item_worded"), F.inline("found")).select(
+        "item_id", "item_windows", "item_worded", "window", F.col("place").alias("item_place"),
+        F.col("slots").alias("item_slots"))
+
+
+def _steady(hits: list[list[int]], values: dict[int, int]) -> dict[int, int] | None:
+    """``values`` with those that the hits' slots add, or None if a value of the item gets a second one."""
+    values = dict(values)
+    for hit in hits:
+        for own, other in zip(hit[2:2 + WINDOW], hit[2 + WINDOW:]):
+            if own and values.setdefault(own, other) != other:
+                return None
+    return values
+
+
+def aligned_windows(hits: list[list[int]], worded: int) -> int:
+    """How many of an item's windows the best steady alignment with a stretch of text finds.
+
+    A hit is item_place, place, the item's slots and the text's.  Hits at one
+    distance between the places belong together.  An alignment begins with
+    those of one distance and takes in others, the largest first, where words
+    were put in or left out; they add only windows still missing, and only if
+    their slots agree with the rest.  ``worded`` is how many windows of the item
+    hold a word.  Slots alone are found in any list, so windows without a word
+    count if they have the item's own values or half of the worded ones are found.
+    """
+    lines = defaultdict(list)
+    for hit in hits:
+        lines[hit[1] - hit[0]].append(hit)
+    best, reachable = 0, len({hit[0] for hit in hits})
+    for begin in sorted(lines, key=lambda line: -len(lines[line])):
+        values = _steady(lines[begin], {})
+        if values is None:
+            continue
+        found = {hit[0]: hit for hit in lines[begin]}
+        if len(found) < reachable:
+            for line in sorted(lines, key=lambda line: (-len(lines[line]), abs(line - begin))):
+                new = [hit for hit in lines[line] if hit[0] not in found]
+                agreed = _steady(new, values) if new else None
+                if agreed is not None:
+                    values = agreed
+                    found |= {hit[0]: hit for hit in new}
+        with_word = sum(0 in hit[2:2 + WINDOW] for hit in found.values())
+        same = sum(0 not in hit[2:2 + WINDOW] and hit[2:2 + WINDOW] == hit[2 + WINDOW:] for hit in found.values())
+        best = max(best, len(found) if 0 < worded <= 2 * with_word else with_word + same)
+        if best == reachable:
+            break
+    return best
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -169,13 +223,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
     spread = hits.withColumn("stretch", F.explode(F.array(stretch - 1, stretch)))
     key = ["text_key", "doc_id", "item_id", "item_windows", "stretch"]
     enough = F.count_distinct("item_place") * 100 >= PERCENT * F.col("item_windows")
-    near = store(spread.groupBy(key).agg(F.count_distinct("item_place").alias("windows"), enough.alias("enough"))
-                 .where("enough").drop("enough"), "near-items")
-    # Slots of the windows in place: each value of the item must go with one of the document, and back.
-    pairs = (spread.join(near, key).select(*key, "windows", F.inline(F.arrays_zip("item_slots", "slots")))
-             .groupBy(*key, "windows", "item_slots").agg(F.count_distinct("slots").alias("values")))
-    steady = (F.sum(F.when(F.col("item_slots") != 0, F.col("values") - 1).otherwise(0)) == 0)
-    return (pairs.groupBy(*key, "windows").agg(steady.alias("steady")).where("steady")
+    near = store(spread.groupBy(key).agg(enough.alias("enough")).where("enough").drop("enough"), "near-items")
+
+    @F.arrow_udf("long")
+    def aligned(found: pa.Array, worded: pa.Array) -> pa.Array:
+        return pa.array([aligned_windows(hits.as_py(), n) for hits, n in zip(found, worded.to_pylist())], pa.int64())
+
+    hit = F.concat(F.array("item_place", "place"), "item_slots", "slots")
+    return (spread.join(near, key).groupBy(*key, "item_worded").agg(F.collect_set(hit).alias("found"))
+            .withColumn("windows", aligned("found", "item_worded"))
+            .where(F.col("windows") * 100 >= PERCENT * F.col("item_windows"))
             .groupBy("text_key", "doc_id", "item_id", "item_windows").agg(F.max("windows").alias("windows")))
 
 

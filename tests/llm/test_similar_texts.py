@@ -85,6 +85,21 @@ def test_benchmark_items_are_found_with_other_names_and_numbers(spark):
     assert clean.columns == frame.columns and sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 6, 7]
 
 
+def test_repetitive_benchmark_items_are_found(spark):
+    pens = "So Anna buys 3 red pens, then Bob buys 5 red pens, then Cara buys 7 red pens, then Dan buys 9 red pens in all."
+    numbers = "Which of these numbers is the largest one: 3 8 4 17 5 26 11 9 2?"
+    trip = "On a trip Maria buys 12 apples and later Maria sells 12 pears to a friend in town."
+    other = trip.replace("Maria", "Tom").replace("12", "45")
+    docs = [
+        (1, f"Before it. {pens} After it."), (2, f"Before it. {numbers} After it."), (3, f"{trip} {other}"),
+        (4, pens.replace("then Cara", "then a little later on Cara")),
+        (5, " ".join(str(n) for n in range(100, 160))), (6, trip.replace("later Maria", "later Tom") + " " + other[:30]),
+    ]
+    items = spark.createDataFrame([(1, pens), (2, numbers), (3, trip), (4, "3 8 4 17 5 26 11 9 2")], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (2, 4), (3, 3), (4, 1)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
