@@ -8,8 +8,13 @@ sets into common buckets.  In each bucket the most central set is linked with
 the others, and every link is verified on the full sets; groups of documents
 are what verified links connect.
 
+Two similar sets may share buckets only with centres that neither resembles.
+Sets that are still apart from others in their buckets are therefore joined once
+more, by their rarest shingles: similar sets must have one of these in common.
+
 Equal sets are one node throughout, and a bucket of n sets makes n - 1 links,
-so large groups of copies cost no more than their rows.
+so large groups of copies cost no more than their rows.  The second join pairs
+sets of different groups only.
 """
 
 from __future__ import annotations
@@ -30,6 +35,8 @@ SHINGLE = 5
 PERCENT = 80
 # At a similarity of 0.8, (1 - 0.8^5)^40 = 1 pair in 8 million shares no bucket.
 BANDS, ROWS = 40, 5
+# Shingles are ranked by how often their slot of a table of this size is hit.
+RANK_BITS = 20
 # Label of sets that no row with an id has.
 NO_ID = 2**63 - 1
 
@@ -96,11 +103,15 @@ def _sets(docs: DataFrame, size: int, texts: DataFrame | None = None) -> DataFra
         found, "row_id long, doc_id long, text_key long, set_key binary, n_shingles long, numbers array<long>")
 
 
-def candidate_links(sets: DataFrame) -> DataFrame:
-    """Links from the most central set of each bucket to its others: a, b."""
+def shared_buckets(sets: DataFrame) -> DataFrame:
+    """set_key, n_shingles, bucket and its members, for buckets of more than one set."""
     entries = sets.select("set_key", "n_shingles", F.explode("numbers").alias("bucket"))
     full = store(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "buckets")
-    shared = store(entries.join(full, "bucket"), "shared-buckets")
+    return store(entries.join(full, "bucket"), "shared-buckets")
+
+
+def candidate_links(shared: DataFrame) -> DataFrame:
+    """Links from the most central set of each bucket to its others: a, b."""
     # The set that all others resemble, such as the text that was copied and
     # changed, meets the most others over all its buckets.
     central = shared.groupBy("set_key").agg(F.sum("members").alias("met"))
@@ -111,6 +122,64 @@ def candidate_links(sets: DataFrame) -> DataFrame:
             .select(F.col("hub.set_key").alias("a"), F.col("set_key").alias("b")).distinct())
 
 
+def _slot_counts(shingles: DataFrame) -> np.ndarray:
+    """How many of the sets' shingles fall into each slot of the ranking table."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << RANK_BITS, np.int64)
+        for batch in batches:
+            total += np.bincount(_slots(batch.column(0).flatten().to_numpy()), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+
+    found = shingles.select("numbers").mapInArrow(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << RANK_BITS, np.int64)
+    counts[found["slot"]] = found["n"]
+    return counts
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles.view(np.uint64)) >> np.uint64(64 - RANK_BITS)).astype(np.int64)
+
+
+def remaining_links(shared: DataFrame, shingles: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links between sets of different groups that may be similar though no centre joined them: a, b.
+
+    Of n shingles, a similar set has at least 80 %, so of the n - 80 % + 1 that
+    come first in an order common to all sets it has at least one.  Any order
+    will do; with the rarest first, few other sets have one too.  Where the first
+    that two sets share comes too late in one of them, what follows can't be enough.
+    """
+    grouped = shared.select("set_key", "bucket").join(roots.select("set_key", F.col("root.node").alias("group")), "set_key")
+    mixed = (grouped.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+             .where("least != most").select("bucket"))
+    apart = store(grouped.join(mixed, "bucket").select("set_key", "group").distinct(), "sets-apart")
+    wanted = store(shingles.join(apart, "set_key"), "shingles-apart")
+    ranks = SparkSession.active().sparkContext.broadcast(_slot_counts(wanted))
+
+    @F.arrow_udf("array<long>")
+    def rarest(sets: pa.Array) -> pa.Array:
+        firsts = []
+        for one in sets:
+            values = one.values.to_numpy()
+            order = np.lexsort((values, ranks.value[_slots(values)]))
+            firsts.append(values[order[:len(values) - -(-PERCENT * len(values) // 100) + 1]])
+        return pa.array(firsts, pa.list_(pa.int64()))
+
+    entries = store(wanted.select("set_key", "group", F.size("numbers").alias("n"),
+                                  F.posexplode(rarest("numbers")).alias("place", "shingle"))
+                    .withColumn("left", F.col("n") - F.col("place")), "rarest-shingles")
+    groups = store(entries.select("shingle", "group").distinct(), "groups-by-shingle")
+    one, other = (groups.select("shingle", F.col("group").alias(name)) for name in ("one", "other"))
+    pairs = one.join(other, "shingle").where("one < other")
+    first = entries.select("shingle", F.col("group").alias("one"), F.col("set_key").alias("a"),
+                           F.col("n").alias("n_a"), F.col("left").alias("left_a"))
+    second = entries.select("shingle", F.col("group").alias("other"), F.col("set_key").alias("b"),
+                            F.col("n").alias("n_b"), F.col("left").alias("left_b"))
+    near = F.least("left_a", "left_b") * (100 + PERCENT) >= PERCENT * (F.col("n_a") + F.col("n_b"))
+    return pairs.join(first, ["shingle", "one"]).join(second, ["shingle", "other"]).where(near).select("a", "b").distinct()
+
+
 def verified(links: DataFrame, shingles: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The links whose full sets have at least ``percent`` % of their union in common."""
     one = shingles.select(F.col("set_key").alias("a"), F.col("numbers").alias("first"))
@@ -143,6 +212,12 @@ def components(links: DataFrame, nodes: DataFrame) -> DataFrame:
             return state
 
 
+def _roots(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """set_key and root of every set, its own where it has no link."""
+    return store(nodes.join(components(links, nodes), "node", "left").select(
+        F.col("node").alias("set_key"), F.coalesce("root", F.struct("label", "node")).alias("root")), "groups")
+
+
 def _grouped(rows: DataFrame, size: int) -> DataFrame:
     """Rows of row_id, doc_id and text with n_shingles and root, which tells their group (null: no words)."""
     found = store(_sets(rows, size), "sketches")
@@ -152,16 +227,17 @@ def _grouped(rows: DataFrame, size: int) -> DataFrame:
         F.coalesce(F.min("doc_id"), F.lit(NO_ID)).alias("label"),
         F.min(F.struct("text_key", "numbers")).alias("one")).select(
         "set_key", "n_shingles", "label", "one.text_key", "one.numbers"), "distinct-sets")
-    links = store(candidate_links(sets), "candidates")
-    # Only texts in a link are turned into sets again; texts themselves aren't moved.
-    wanted = links.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    texts = store(sets.join(wanted, "set_key").select("text_key"), "candidate-texts")
+    shared = shared_buckets(sets)
+    # Only texts that share a bucket are turned into sets again; texts themselves aren't moved.
+    texts = store(sets.join(shared.select("set_key").distinct(), "set_key").select("text_key"), "candidate-texts")
     shingles = store(_sets(rows, size, texts).join(texts, "text_key", "left_semi").select("set_key", "numbers")
                      .dropDuplicates(["set_key"]), "shingles")
     nodes = sets.select(F.col("set_key").alias("node"), "label")
-    reached = components(store(verified(links, shingles), "verified"), nodes)
-    roots = store(nodes.join(reached, "node", "left").select(
-        F.col("node").alias("set_key"), F.coalesce("root", F.struct("label", "node")).alias("root")), "groups")
+    links = store(verified(store(candidate_links(shared), "candidates"), shingles), "verified")
+    roots = _roots(links, nodes)
+    more = store(verified(store(remaining_links(shared, shingles, roots), "remaining"), shingles), "verified")
+    if not more.isEmpty():
+        roots = _roots(links.unionByName(more), nodes)
     return found.select("row_id", "doc_id", "set_key", "n_shingles").join(roots, "set_key", "left")
 
 

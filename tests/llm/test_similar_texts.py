@@ -53,6 +53,14 @@ def test_groups_match_comparing_all_pairs(spark):
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in rows), key=repr) == sorted(expected, key=repr)
 
 
+def test_similar_texts_meet_where_the_centre_of_their_bucket_resembles_neither(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "band_keys", lambda shingles: np.zeros(1, np.uint64))
+    docs = made_up_texts()
+    rows = near_dedup.near_groups(spark.createDataFrame(docs, "doc_id long, text string"), shingle=4).collect()
+    assert sorted(((r.doc_id, r.component_id) for r in rows), key=repr) == sorted(
+        ((d, g) for (d, _), g in zip(docs, groups(docs, 4))), key=repr)
+
+
 def test_one_row_of_each_group_stays(spark):
     docs = made_up_texts()
     frame = spark.createDataFrame([(d, t, "x") for d, t in docs], "doc_id long, text string, root string")
