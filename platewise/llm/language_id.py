@@ -105,15 +105,15 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE_ROWS) -> LanguageModel:
-    """A model from about ``sample`` rows of each language, chosen by a hash of their text."""
+    """A model from about ``sample`` texts of each language, chosen by their hash; copies count once."""
     bound_batches(labelled.sparkSession)
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         "text is not null and lang is not null")
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    sizes = {r.lang: r.texts for r in rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("texts")).collect()}
     if not sizes:
         return LanguageModel({}, {})
     share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample / n))))[F.col("lang")]
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
 
     @F.pandas_udf("slots binary, weights binary")
     def vectors(texts: pd.Series) -> pd.DataFrame:

@@ -99,7 +99,7 @@ def train(counts: dict[str, tuple[int, int]]) -> ToxicityModel:
 
 
 def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", sample: int = SAMPLE_ROWS) -> ToxicityModel:
-    """A model from about ``sample`` rows of each class, chosen by a hash of their text.
+    """A model from about ``sample`` texts of each class, chosen by their hash.
 
     Copies count once.  Without rows of both classes, all texts get the score
     of the one there is.
@@ -107,10 +107,11 @@ def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", sample: i
     bound_batches(labelled.sparkSession)
     rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(toxic).cast("int").alias("toxic")).where(
         "text is not null and toxic in (0, 1)")
-    sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    found = rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.xxhash64("text")).alias("texts")).collect()
+    sizes, distinct = {r.toxic: r.n for r in found}, {r.toxic: r.texts for r in found}
     if len(sizes) < 2:
         return ToxicityModel(slope=0.0, offset=50.0 if 1 in sizes else -50.0)
-    share = F.when(F.col("toxic") == 1, min(1.0, sample / sizes[1])).otherwise(min(1.0, sample / sizes[0]))
+    share = F.when(F.col("toxic") == 1, min(1.0, sample / distinct[1])).otherwise(min(1.0, sample / distinct[0]))
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     chosen = rows.where(place < share * 1_000_000).dropDuplicates()
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
