@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import credentials, decontamination, exact_dedup, language_id, language_model, main_text, near_dedup, packing, toxicity, url_rules
+from platewise.llm import bpe, credentials, decontamination, exact_dedup, language_id, language_model, main_text, manifest, near_dedup, packing, toxicity, url_rules
 from platewise.llm.grams import fold
-from platewise.llm.store import read_table
+from platewise.llm.hard_negatives import mine_negatives
+from platewise.llm.store import bound_batches, read_table
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,3 +96,36 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select(
         "doc_id", "text", (fold(F.col("doc_id"), 5) == 1).alias("held_out"))
     return language_model.score_texts(docs, ~F.col("held_out"))
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in token ids and back, as checksums of the ids and of the decoded bytes."""
+    bound_batches(spark)
+    docs = read_table(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+    docs = docs.withColumn("decoded", bpe.decode(F.col("ids")))
+    return docs.select("doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def tampering_proofs(spark: SparkSession, folder: str, levels: int = manifest.LEVELS) -> DataFrame:
+    """The proof of every document in a manifest by source, and which ones fail it after half lost their line breaks."""
+    docs = read_table(spark, folder, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    joined_lines = F.when(fold(F.col("doc_id"), 2) == 0, F.translate("text", "\n", ""))
+    proofs = manifest.prove(docs.select(
+        F.col("source").alias("tree"), F.col("doc_id").alias("key"), manifest.row_digest(*fields, F.col("text")).alias("leaf"),
+        F.when(joined_lines != F.col("text"), manifest.row_digest(*fields, joined_lines)).alias("found")), levels)
+    return proofs.select(F.col("key").alias("doc_id"), "leaf", "subroot", "root",
+                         F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector, by scores in whole steps; a seventh of the labels is moved on by one."""
+    rows = read_table(spark, folder, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = rows.where(finite).select(
+        F.col("vec_id").alias("id"), moved.alias("label"),
+        F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return mine_negatives(vectors, F.col("id") % 50 == 0)
