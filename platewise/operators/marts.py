@@ -133,3 +133,13 @@ def spending_by_city(totals: DataFrame, ordered: bool = True) -> DataFrame:
         money_mean_double("total_expense").alias("avg_expense_per_member_month"),
     )
     return order(out, "spending_by_city") if ordered else out
+
+
+def member_summary(members_enriched: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each member of either table with city and budget, and the months reported and overspent."""
+    spent = totals.groupBy("member_id").agg(
+        F.count(F.lit(1)).alias("months_reported"), money_sum("total_expense").alias("lifetime_expense"),
+        F.count_if(F.col("total_expense") > F.col("monthly_budget")).alias("months_overspent"))
+    both = members_enriched.select("member_id", "first_name", "surname", "member_city", "monthly_budget").join(
+        spent, "member_id", "full")
+    return both.fillna(0, ["months_reported", "months_overspent"])

@@ -246,7 +246,7 @@ def test_refresh_raises_old_month_once_and_applies_corrections(spark, tmp_path):
     current = spark.createDataFrame([(1, dt.date(2024, 1, 5), "09:00:00", 1, 2, D("10.00"))], ORDERS)
 
     def run():
-        refresh.start_refresh(spark, f"{work}/stage", current, _restaurants(spark), work, lake).awaitTermination()
+        refresh.OrderReportRefresher(spark, lake, f"{work}/stage", current, _restaurants(spark), work).start().awaitTermination()
 
     def rows(layer, name):
         return sorted(map(tuple, lake.table(layer, name).collect()), key=repr)
@@ -264,7 +264,7 @@ def test_refresh_raises_old_month_once_and_applies_corrections(spark, tmp_path):
     assert rows("mart", "revenue_by_month") == [(dt.date(2024, 1, 1), 2, D("16.00"))]
     assert rows("mart", "revenue_by_cuisine") == [("Grill", 1, D("10.00"), 10.0), ("Pizza", 1, D("6.00"), 6.0)]
     refresher = refresh.OrderReportRefresher(spark, lake, f"{work}/stage", current, _restaurants(spark), work)
-    replay = refresher.totals(refresher.landed().unionByName(refresher.landed()))
+    replay = refresher.totals(refresher.landed(stage.ORDERS_FOLDER).unionByName(refresher.landed(stage.ORDERS_FOLDER)))
     again = refresh.order_reports(replay)["mart", "revenue_by_month"].collect()
     assert [(r.total_orders, r.total_revenue) for r in again] == [(2, D("16.00"))]
 
