@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.operators import enrich, forecast, gold, marts, patterns, quality, reports, snapshots, totals
+from platewise.operators import (activity, enrich, forecast, gold, marts, patterns, people, profiles, quality, reports,
+                                 snapshots, subtotals, totals)
 from platewise.operators.conform import conform_meals
 from platewise.plans import frames
 from platewise.plans.concurrent import run_all
@@ -348,3 +349,40 @@ def meals_ordered_together(spark: SparkSession, root: str) -> DataFrame:
 def overspend_forecast(spark: SparkSession, root: str) -> DataFrame:
     """How likely each member is to overspend in the month after the newest one."""
     return forecast.overspend_forecast(frames.member_totals(RawTables(spark, root)))
+
+
+def revenue_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and customers by city, cuisine and restaurant, with every subtotal."""
+    return subtotals.revenue_subtotals(frames.orders_enriched(RawTables(spark, root)))
+
+
+def active_members(spark: SparkSession, root: str) -> DataFrame:
+    """Members active on each day and in the 7 and 30 days that end with it, from stored daily activity."""
+    daily = activity.daily_activity(frames.orders(RawTables(spark, root)))
+    return activity.active_members(_publish(spark, daily, "silver", "daily_activity"))
+
+
+def member_order_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Each member's stretches of regular ordering, and whether the last one goes on."""
+    days = activity.orders_by_day(frames.orders(RawTables(spark, root)), "member_id")
+    return activity.order_streaks(_publish(spark, days, "silver", "member_days"))
+
+
+def unusual_restaurant_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a restaurant had far more or far fewer orders than usual."""
+    days = activity.orders_by_day(frames.orders(RawTables(spark, root)), "restaurant_id")
+    return activity.unusual_days(_publish(spark, days, "silver", "restaurant_days"))
+
+
+# --- members --------------------------------------------------------------------
+
+def spending_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Members sorted into four typical ways of spending."""
+    averages = profiles.member_averages(frames.member_spending(RawTables(spark, root)))
+    return profiles.spending_profiles(_publish(spark, averages, "silver", "member_averages"))
+
+
+def duplicate_members(spark: SparkSession, root: str) -> DataFrame:
+    """Members who seem to be one person under several ids."""
+    shared_dir(spark)  # for checkpoints
+    return people.duplicate_members(frames.members(RawTables(spark, root)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators import history, snapshots
+from platewise.operators import budgets, history, snapshots
 from platewise.operators.upsert import upsert
 from platewise.plans import frames
 from platewise.plans.concurrent import run_all
@@ -174,3 +174,8 @@ def member_history(spark: SparkSession, root: str) -> DataFrame:
         "states": lambda: lake.publish(states, "silver", "member_history"),
     })
     return stored["states"]
+
+
+def historic_budget_status(spark: SparkSession, root: str) -> DataFrame:
+    """Each member's monthly spending against the budget that applied when the month ended."""
+    return budgets.historic_budget_status(orders_upsert(spark, root), member_history(spark, root))

@@ -492,6 +492,62 @@ placed AS (SELECT *, row_number() OVER (PARTITION BY meal_id ORDER BY n DESC, co
 SELECT meal_id, position, companion_id, n, n / (SELECT count(*) FROM bought b WHERE b.meal_id = p.meal_id)
 FROM placed p WHERE position <= 5"""
 
+# --- activity ---------------------------------------------------------------------
+
+REVENUE_SUBTOTALS_SQL = f"""WITH {_ORDERS_ENRICHED},
+leveled AS (
+  SELECT 'all' AS level, NULL AS a, NULL AS b, NULL AS c, * FROM orders_enr
+  UNION ALL SELECT 'city', restaurant_city, NULL, NULL, * FROM orders_enr
+  UNION ALL SELECT 'cuisine', NULL, restaurant_type, NULL, * FROM orders_enr
+  UNION ALL SELECT 'city_cuisine', restaurant_city, restaurant_type, NULL, * FROM orders_enr
+  UNION ALL SELECT 'restaurant', restaurant_city, restaurant_type, restaurant_name, * FROM orders_enr
+)
+SELECT level, a, b, c, count(*), count(DISTINCT member_id), sum(total_order) FROM leveled GROUP BY level, a, b, c"""
+
+ACTIVE_MEMBERS_SQL = f"""WITH {_CUR_ORDERS},
+seen AS (SELECT DISTINCT order_date AS day, member_id FROM cur_orders WHERE order_date IS NOT NULL AND member_id IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM seen)
+SELECT d.day, count(DISTINCT member_id) FILTER (WHERE s.day = d.day),
+       count(DISTINCT member_id) FILTER (WHERE s.day > d.day - 7), count(DISTINCT member_id)
+FROM days d JOIN seen s ON s.day <= d.day AND s.day > d.day - 30 GROUP BY d.day"""
+
+MEMBER_ORDER_STREAKS_SQL = f"""WITH {_CUR_ORDERS},
+known AS (SELECT * FROM cur_orders WHERE order_date IS NOT NULL AND member_id IS NOT NULL),
+begun AS (
+  SELECT *, coalesce(order_date - max(order_date) OVER (PARTITION BY member_id ORDER BY order_date
+                     RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) > 30, true) AS begins
+  FROM known
+),
+starts AS (SELECT DISTINCT member_id, order_date AS streak_start FROM begun WHERE begins),
+placed AS (SELECT k.*, s.streak_start FROM known k ASOF JOIN starts s ON k.member_id = s.member_id AND k.order_date >= s.streak_start)
+SELECT member_id, streak_start, max(order_date), count(*), count(DISTINCT order_date),
+       (SELECT max(order_date) FROM known) - max(order_date) <= 30
+FROM placed GROUP BY member_id, streak_start"""
+
+UNUSUAL_RESTAURANT_DAYS_SQL = f"""WITH {_CUR_ORDERS},
+sold AS (SELECT restaurant_id, order_date, count(*) AS n FROM cur_orders
+         WHERE order_date IS NOT NULL AND restaurant_id IS NOT NULL GROUP BY ALL),
+calendar AS (SELECT restaurant_id, CAST(unnest(generate_series(min(order_date), (SELECT max(order_date) FROM sold), INTERVAL 1 DAY)) AS DATE) AS day
+             FROM sold GROUP BY restaurant_id),
+days AS (SELECT c.restaurant_id, c.day, coalesce(n, 0) AS n FROM calendar c
+         LEFT JOIN sold s ON s.restaurant_id = c.restaurant_id AND s.order_date = c.day),
+earlier AS (SELECT d.restaurant_id, d.day, d.n, list(e.n) AS ns FROM days d JOIN days e
+            ON e.restaurant_id = d.restaurant_id AND e.day < d.day AND e.day >= d.day - 56 AND (d.day - e.day) % 7 = 0
+            GROUP BY ALL HAVING count(*) = 8),
+typical AS (SELECT *, list_median(ns) AS m FROM earlier),
+judged AS (SELECT *, greatest(1.0, list_median([abs(x - m) FOR x IN ns])) AS dev FROM typical)
+SELECT restaurant_id, day, n, CAST(m AS DOUBLE), CAST(dev AS DOUBLE) FROM judged WHERE m > 0 AND abs(n - m) > 3 * dev"""
+
+DUPLICATE_MEMBERS_SQL = f"""WITH RECURSIVE {_CUR_MEMBERS},
+clean AS (SELECT member_id AS id, coalesce(lower(trim(first_name)), '') AS f, coalesce(lower(trim(surname)), '') AS s,
+                 lower(trim(email)) AS e FROM cur_members WHERE trim(email) <> ''),
+matches AS (SELECT a.id AS a, b.id AS b FROM clean a JOIN clean b ON abs(length(a.e) - length(b.e)) <= 1
+            WHERE levenshtein(a.e, b.e) <= 1 AND levenshtein(a.e, b.e) + levenshtein(a.f, b.f) + levenshtein(a.s, b.s) <= 2),
+reached AS (SELECT a, b FROM matches UNION SELECT r.a, m.b FROM reached r JOIN matches m ON r.b = m.a),
+persons AS (SELECT a AS member_id, min(b) AS person_id, count(*) AS id_count FROM reached GROUP BY a)
+SELECT * FROM persons WHERE id_count > 1"""
+
+
 ORACLE_SQL = {
     "current_orders": CURRENT_ORDERS_SQL,
     "current_order_details": CURRENT_ORDER_DETAILS_SQL,
@@ -543,4 +599,9 @@ ORACLE_SQL = {
     "cuisine_trends": CUISINE_TRENDS_SQL,
     "overspend_by_cuisine": OVERSPEND_BY_CUISINE_SQL,
     "meals_ordered_together": MEALS_ORDERED_TOGETHER_SQL,
+    "revenue_subtotals": REVENUE_SUBTOTALS_SQL,
+    "active_members": ACTIVE_MEMBERS_SQL,
+    "member_order_streaks": MEMBER_ORDER_STREAKS_SQL,
+    "unusual_restaurant_days": UNUSUAL_RESTAURANT_DAYS_SQL,
+    "duplicate_members": DUPLICATE_MEMBERS_SQL,
 }
