@@ -78,8 +78,7 @@ def csv_typed(spark: SparkSession, root: str) -> DataFrame:
 
 def csv_inferred(spark: SparkSession, root: str) -> DataFrame:
     """Staged member files read by header with column types inferred from values."""
-    lines = _stage_now(RawTables(spark, root), stage.MEMBERS_FOLDER)
-    return stage.inferred_csv(lines, stage.first_header(lines))
+    return stage.inferred_csv(_stage_now(RawTables(spark, root), stage.MEMBERS_FOLDER))
 
 
 def csv_strict_rename(spark: SparkSession, root: str) -> DataFrame:
@@ -108,8 +107,10 @@ def landing_manifest(spark: SparkSession, root: str) -> DataFrame:
 def _merge(lake: Lake, parsed: DataFrame, current: DataFrame, keys: list[str], columns: tuple[str, ...],
            bad_table: str, table: str) -> DataFrame:
     """Merge the good lines into ``current``, store the result in silver and the bad lines in quarantine."""
-    for layer in ("quarantine", "silver"):
+    for layer in ("quarantine", "silver", "staging"):
         lake.ensure_layer(layer)
+    # Stored, so that the lines are split and typed once for all that is made from them.
+    parsed = lake.publish(parsed, "staging", bad_table)
     merged = upsert(current, parsed.where(F.col("reason").isNull()), keys, columns)
     stored = run_all({
         "bad": lambda: lake.publish(stage.bad_lines(parsed), "quarantine", bad_table),

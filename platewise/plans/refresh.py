@@ -45,7 +45,7 @@ def build_silver(lake: Lake, raw: RawTables) -> dict[str, DataFrame]:
         orders = lake.publish(frames.orders(raw, whole=True), "silver", "orders")
         commission = lake.publish(enrich.orders_with_commission(orders, restaurants),
                                   "silver", "orders_with_commission")
-        enriched = lake.publish(commission.select(*enrich.ORDERS_ENRICHED_COLUMNS), "silver", "orders_enriched")
+        enriched = lake.define("silver", "orders_enriched", "orders_with_commission", enrich.ORDERS_ENRICHED_COLUMNS)
         return {"orders": orders, "orders_with_commission": commission, "orders_enriched": enriched}
 
     def lines_chain() -> dict[str, DataFrame]:

@@ -87,12 +87,29 @@ class Lake:
         columns = self.spark.read.parquet(path).dtypes
         with _CATALOG_LOCK:
             if self.spark.catalog.tableExists(name):
-                if self.spark.table(name).dtypes == columns:
+                if self._is_view(name):
+                    self.spark.sql(f"DROP VIEW {name}")
+                elif self.spark.table(name).dtypes == columns:
                     self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
                     return
-                self.spark.sql(f"DROP TABLE {name}")
+                else:
+                    self.spark.sql(f"DROP TABLE {name}")
             self.spark.catalog.createTable(name, path=path, source="parquet")
 
+    def define(self, layer: str, view: str, table: str, columns: Sequence[str]) -> DataFrame:
+        """Define ``layer.view`` as columns of ``layer.table``: it is listed and read like a table, but not written."""
+        self.ensure_layer(layer)
+        name = f"`{layer}`.`{view}`"
+        with _CATALOG_LOCK:
+            if self.spark.catalog.tableExists(name) and not self._is_view(name):
+                self.spark.sql(f"DROP TABLE {name}")
+            picked = ", ".join(f"`{c}`" for c in columns)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {picked} FROM `{layer}`.`{table}`")
+        return self.spark.table(name)
+
+    def _is_view(self, name: str) -> bool:
+        return self.spark.catalog.getTable(name).tableType == "VIEW"
+
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(f"`{layer}`.`{table}`")
 

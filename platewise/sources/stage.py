@@ -360,29 +360,51 @@ def infer_types(values: DataFrame, columns) -> dict[str, str]:
     return types
 
 
-def inferred_csv(lines: DataFrame, header: list[str]) -> DataFrame:
+def inferred_csv(lines: DataFrame, header: list[str] | None = None) -> DataFrame:
     """Data lines (after each version's header) typed by inference per column.
 
-    ``header`` names the columns wanted; each file version's own first line
-    tells where they are, and a column it lacks is null.  Integer-only columns
-    become BIGINT (DECIMAL or text where too large), numeric ones DOUBLE, ``yyyy-MM-dd`` ones DATE and the rest stay
-    text, as a header-and-infer CSV read would give.
+    ``header`` names the columns wanted, all that any header has by default (see
+    ``header_columns``); each file version's own first line tells where they are,
+    and a column it lacks is null.  Integer-only columns become BIGINT (DECIMAL
+    or text where too large), numeric ones DOUBLE, ``yyyy-MM-dd`` ones DATE and the
+    rest stay text, as a header-and-infer CSV read would give.
     """
+    header = header_columns(lines) if header is None else header
     split = mark_first_lines(split_lines(lines))
-    named = split.where("is_first").select("file_path", "landed_at", F.col("fields").alias("names"))
+    named = split.where("is_first").select("file_path", "landed_at", F.transform(_column_names(), F.lower).alias("names"))
     rows = split.where(~F.col("is_first")).join(named, ["file_path", "landed_at"])
-    place = lambda c: F.array_position("names", F.lit(c)).cast("int")
-    raw = rows.select(*LINE_ID, *[F.when(place(c) > 0, F.get("fields", place(c) - 1)).alias(c) for c in header])
-    types = infer_types(raw, header)
-    return raw.select(*[F.col(c).try_cast(types[c]).alias(c) for c in header], "file_path", "line_no")
-
-
-def first_header(lines: DataFrame) -> list[str]:
-    """Column names from the most common first line of the versions."""
-    split = mark_first_lines(split_lines(lines)).where(F.col("is_first"))
-    top = (split.groupBy("text").agg(F.count(F.lit(1)).alias("n"), F.first("fields").alias("fields"))
-           .orderBy(F.col("n").desc(), F.col("text")).select("fields").first())
-    return list(top["fields"]) if top is not None else []
+    # Plain names while the types are found: those in the files may hold any character.
+    plain = {f"value_{i}": c for i, c in enumerate(header)}
+    place = lambda c: F.array_position("names", F.lower(F.lit(c))).cast("int")
+    raw = rows.select(*LINE_ID, *[F.when(place(c) > 0, F.get("fields", place(c) - 1)).alias(p) for p, c in plain.items()])
+    types = infer_types(raw, plain)
+    return raw.select(*[F.col(p).try_cast(types[p]).alias(c) for p, c in plain.items()], "file_path", "line_no")
+
+
+def _column_names() -> Column:
+    """A column name for each of a header's ``fields``.
+
+    A blank one is named by its place, and one that is there already, or that the
+    rows have besides the file's columns, gets its place as an ending.
+    """
+    taken = F.array(F.lit("file_path"), F.lit("line_no"))
+
+    def name(field: Column, place: Column) -> Column:
+        earlier = F.concat(taken, F.transform(F.slice("fields", F.lit(1), place), lambda f: F.lower(F.trim(f))))
+        number = (place + 1).cast("string")
+        return (F.when(F.coalesce(F.trim(field), F.lit("")) == "", F.concat(F.lit("column_"), number))
+                .when(F.coalesce(F.array_contains(earlier, F.lower(F.trim(field))), F.lit(False)), F.concat(F.trim(field), F.lit("_"), number))
+                .otherwise(F.trim(field)))
+
+    return F.transform("fields", name)
+
+
+def header_columns(lines: DataFrame) -> list[str]:
+    """Every column that a header of the files has, in the order of their places; case doesn't tell names apart."""
+    headers = mark_first_lines(split_lines(lines)).where(F.col("is_first"))
+    columns = (headers.select(F.posexplode(_column_names()).alias("place", "name"))
+               .groupBy(F.lower("name")).agg(F.min("place").alias("place"), F.mode("name", True).alias("name")))
+    return [row["name"] for row in columns.orderBy("place", "name").collect()]
 
 
 # --- loads straight from a stage folder ----------------------------------------------

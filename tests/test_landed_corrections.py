@@ -46,4 +46,4 @@ def test_new_files_with_old_timestamps_are_ingested(spark, tmp_path):
         os.utime(path, (stamp.timestamp(), stamp.timestamp()))
         ingest.start_ingest(spark, str(tmp_path / "stage"), stage.ORDERS_FOLDER, str(tmp_path / "sink"),
                             str(tmp_path / "checkpoint")).awaitTermination()
-    assert spark.read.parquet(str(tmp_path / "sink")).count() == 2
+    assert ingest.ingested_orders(spark, str(tmp_path / "sink")).count() == 2

@@ -170,6 +170,18 @@ def _land(stage_dir: str, rel: str, text: str, when: dt.datetime) -> None:
     os.utime(path, (stamp, stamp))
 
 
+def test_a_defined_view_follows_its_table_and_gives_way_to_one(spark, tmp_path):
+    lake = Lake(spark, root=str(tmp_path))
+    lake.publish(spark.range(2).selectExpr("id", "id * 2 AS x"), "gold", "base")
+    view = lake.define("gold", "narrow", "base", ["x"])
+    assert sorted(r.x for r in view.collect()) == [0, 2]
+    lake.publish(spark.range(3).selectExpr("id", "id * 2 AS x"), "gold", "base")
+    assert lake.table("gold", "narrow").count() == 3
+    lake.publish(spark.range(5), "gold", "narrow")
+    assert lake.table("gold", "narrow").columns == ["id"]
+    assert lake.define("gold", "narrow", "base", ["x"]).columns == ["x"]
+
+
 def test_read_stage_numbers_lines(spark, tmp_path):
     stage_dir = str(tmp_path / "stage")
     _land(stage_dir, "landing/orders/a.csv", "\r\nx,y\r\nz\r\n", dt.datetime(2025, 7, 1, 8))
@@ -359,7 +371,7 @@ def test_inferred_member_load_types(spark):
     files = {"landing/members/a.csv": [header + "\r", "1,Ann,Lee,F,a@x,3,500.0\r", "2,Bo,Ray,M,,NULL,600\r"],
              "landing/members/b.csv": [header, "3,Cy,Doe,F,c@x,4,700.5"]}
     lines = lines_frame(spark, files)
-    names = stage.first_header(lines)
+    names = stage.header_columns(lines)
     assert names == list(stage.MEMBER_FIELDS)
     out = stage.inferred_csv(lines, names)
     types = dict(out.dtypes)
@@ -367,3 +379,15 @@ def test_inferred_member_load_types(spark):
         ("bigint", "bigint", "double", "string")
     rows = sorted((r.id, r.city_id, r.monthly_budget, r.email) for r in out.collect())
     assert rows == [(1, 3, 500.0, "a@x"), (2, None, 600.0, None), (3, 4, 700.5, "c@x")]
+
+
+def test_inferred_load_keeps_every_column(spark):
+    """A column that few headers have, blank and repeated names, other cases and names with odd signs."""
+    files = {"m/a.csv": ["id,name", "1,Ann"], "m/b.csv": ["id,name", "2,Bo"], "m/c.csv": ["ID,phone,name", "3,555,Cy"],
+             "m/d.csv": ["id,name,", "4,Di,last"], "m/e.csv": ["id,id,file_path,`a.b`", "5,6,x,7.5"]}
+    out = stage.inferred_csv(lines_frame(spark, files))
+    assert sorted(out.columns) == sorted(["id", "name", "phone", "column_3", "id_2", "file_path_3", "`a.b`", "file_path", "line_no"])
+    rows = {r["id"]: r for r in out.collect()}
+    assert [rows[i]["name"] for i in range(1, 6)] == ["Ann", "Bo", "Cy", "Di", None]
+    assert (rows[3]["phone"], rows[4]["column_3"], rows[5]["id_2"], rows[5]["file_path_3"], rows[5]["`a.b`"]) == (555, "last", 6, "x", 7.5)
+    assert rows[5]["file_path"] == "m/e.csv"
