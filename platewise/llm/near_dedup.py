@@ -37,6 +37,7 @@ PERCENT = 80
 BANDS, ROWS = 40, 5
 # Shingles are ranked by how often their slot of a table of this size is hit.
 RANK_BITS = 20
+PACKED = 1 << 14  # slots in one row
 # Label of sets that no row with an id has.
 NO_ID = 2**63 - 1
 
@@ -122,8 +123,11 @@ def candidate_links(shared: DataFrame) -> DataFrame:
             .select(F.col("hub.set_key").alias("a"), F.col("set_key").alias("b")).distinct())
 
 
-def _slot_counts(shingles: DataFrame) -> np.ndarray:
-    """How many of the sets' shingles fall into each slot of the ranking table."""
+def _slot_ranks(shingles: DataFrame) -> np.ndarray:
+    """For each slot of the ranking table, the magnitude of the number of shingles that fall into it.
+
+    A byte each, packed into few rows on the way to the driver.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << RANK_BITS, np.int64)
@@ -132,10 +136,19 @@ def _slot_counts(shingles: DataFrame) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
 
-    found = shingles.select("numbers").mapInArrow(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << RANK_BITS, np.int64)
-    counts[found["slot"]] = found["n"]
-    return counts
+    def packed(slots: pa.Table) -> pa.Table:
+        ranks = np.zeros(PACKED, np.uint8)
+        places = slots["slot"].to_numpy()
+        ranks[places % PACKED] = slots["rank"].to_numpy()
+        return pa.table({"row": pa.array([places[0] // PACKED]), "ranks": pa.array([ranks.tobytes()], pa.binary())})
+
+    counts = shingles.select("numbers").mapInArrow(counted, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    ranks = counts.select("slot", F.ceil(F.log2(F.col("n") + 1)).cast("byte").alias("rank"))
+    rows = ranks.groupBy(F.expr(f"slot div {PACKED}")).applyInArrow(packed, "row long, ranks binary")
+    found = np.zeros((-(-(1 << RANK_BITS) // PACKED), PACKED), np.uint8)
+    for row in rows.toLocalIterator():
+        found[row["row"]] = np.frombuffer(row["ranks"], np.uint8)
+    return found.ravel()
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
@@ -154,8 +167,10 @@ def remaining_links(shared: DataFrame, shingles: DataFrame, roots: DataFrame) ->
     mixed = (grouped.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most"))
              .where("least != most").select("bucket"))
     apart = store(grouped.join(mixed, "bucket").select("set_key", "group").distinct(), "sets-apart")
+    if apart.isEmpty():
+        return apart.select(F.col("set_key").alias("a"), F.col("set_key").alias("b"))
     wanted = store(shingles.join(apart, "set_key"), "shingles-apart")
-    ranks = SparkSession.active().sparkContext.broadcast(_slot_counts(wanted))
+    ranks = SparkSession.active().sparkContext.broadcast(_slot_ranks(wanted))
 
     @F.arrow_udf("array<long>")
     def rarest(sets: pa.Array) -> pa.Array:
@@ -218,6 +233,17 @@ def _roots(links: DataFrame, nodes: DataFrame) -> DataFrame:
         F.col("node").alias("set_key"), F.coalesce("root", F.struct("label", "node")).alias("root")), "groups")
 
 
+def _joined_roots(links: DataFrame, roots: DataFrame) -> DataFrame:
+    """``roots`` after more links, which now tie whole groups together."""
+    root_of = lambda name: roots.select(F.col("set_key").alias(name), F.col("root").alias(f"root_{name}"))
+    groups = store(links.join(root_of("a"), "a").join(root_of("b"), "b").select("root_a", "root_b"), "links-of-groups")
+    nodes = groups.select(F.explode(F.array("root_a", "root_b")).alias("root")).distinct().select("root.node", "root.label")
+    joined = components(groups.select(F.col("root_a.node").alias("a"), F.col("root_b.node").alias("b")), nodes)
+    moved = joined.select(F.col("node").alias("old"), F.col("root").alias("new"))
+    return store(roots.join(moved, F.col("root.node") == F.col("old"), "left").select(
+        "set_key", F.coalesce("new", "root").alias("root")), "groups")
+
+
 def _grouped(rows: DataFrame, size: int) -> DataFrame:
     """Rows of row_id, doc_id and text with n_shingles and root, which tells their group (null: no words)."""
     found = store(_sets(rows, size), "sketches")
@@ -237,7 +263,7 @@ def _grouped(rows: DataFrame, size: int) -> DataFrame:
     roots = _roots(links, nodes)
     more = store(verified(store(remaining_links(shared, shingles, roots), "remaining"), shingles), "verified")
     if not more.isEmpty():
-        roots = _roots(links.unionByName(more), nodes)
+        roots = _joined_roots(more, roots)
     return found.select("row_id", "doc_id", "set_key", "n_shingles").join(roots, "set_key", "left")
 
 
