@@ -15,7 +15,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,8 @@ from platewise.llm.store import bound_batches, store
 from platewise.llm.words import mix
 
 WINDOW = 5
+# Words of the shortest item; shorter than a window, an item is compared whole and word for word.
+SHORTEST = 2
 PERCENT = 80
 # Distinct words kept per task before their table starts anew: about 30 MB.
 MAX_WORDS = 150_000
@@ -108,30 +110,42 @@ class Templates(dict):
         return self._kept
 
 
-def windows(codes: np.ndarray) -> np.ndarray:
-    """A hash for each run of ``WINDOW`` template codes."""
-    count = max(0, len(codes) - WINDOW + 1)
+def windows(codes: np.ndarray, size: int = WINDOW) -> np.ndarray:
+    """A hash for each run of ``size`` codes."""
+    count = max(0, len(codes) - size + 1)
     runs = codes[:count].copy()
-    for k in range(1, WINDOW):
+    for k in range(1, size):
         runs = mix(runs) + codes[k:k + count]
     return mix(runs)
 
 
-def _found(templates: Templates, texts: pd.Series, sift: np.ndarray | None = None) -> pd.Series:
-    """The windows of each text, those in ``sift`` alone if given: hash, place, and the values of its slots."""
+def _found(templates: Templates, texts: pd.Series, sift: np.ndarray | None = None, short: Sequence[int] = ()) -> pd.Series:
+    """The windows of each text, those in ``sift`` alone if given: hash, place, and the values of its slots.
+
+    Runs of ``short`` sizes are taken too, by their very words and thus without
+    slots.  Without ``sift`` these are texts that have no more words.
+    """
     rows = []
     for text in texts:
         codes, values, slots = templates.read(text or "")
+        sizes = short if sift is not None else [len(codes)] if SHORTEST <= len(codes) < WINDOW else []
+        brief = [{"window": int(run), "place": place, "slots": [0] * WINDOW, "size": size}
+                 for size in sizes for place, run in _passing(windows(values, size), sift)]
         runs = windows(codes)
         places = (np.arange(len(runs)) if sift is None
                   else np.flatnonzero(passes(sift, runs)))
         signed, filled = runs.view(np.int64), np.where(slots, values, 0).astype(np.uint64).view(np.int64)
-        rows.append([{"window": int(signed[i]), "place": int(i), "slots": filled[i:i + WINDOW].tolist()}
-                     for i in places.tolist()] or None)
+        rows.append(brief + [{"window": int(signed[i]), "place": int(i), "slots": filled[i:i + WINDOW].tolist(), "size": WINDOW}
+                             for i in places.tolist()] or None)
     return pd.Series(rows, dtype=object)
 
 
-FOUND = "array<struct<window:long,place:long,slots:array<long>>>"
+def _passing(runs: np.ndarray, sift: np.ndarray | None) -> Iterator[tuple[int, int]]:
+    places = np.arange(len(runs)) if sift is None else np.flatnonzero(passes(sift, runs))
+    return zip(places.tolist(), runs.view(np.int64)[places].tolist())
+
+
+FOUND = "array<struct<window:long,place:long,slots:array<long>,size:int>>"
 
 
 def benchmark_windows(items: DataFrame, item_id: str, text: str) -> DataFrame:
@@ -144,7 +158,7 @@ def benchmark_windows(items: DataFrame, item_id: str, text: str) -> DataFrame:
     worded = F.filter("found", lambda window: F.array_contains(window["slots"], F.lit(0).cast("long")))
     return found.select("item_id", F.size("found").cast("long").alias("item_windows"),
                         F.size(worded).cast("long").alias("item_worded"), F.inline("found")).select(
-        "item_id", "item_windows", "item_worded", "window", F.col("place").alias("item_place"),
+        "item_id", "item_windows", "item_worded", "window", "size", F.col("place").alias("item_place"),
         F.col("slots").alias("item_slots"))
 
 
@@ -199,24 +213,28 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
 
     An item is contained where 80 % of its template's windows of five words lie
     within a stretch of twice its length and its slots are filled consistently.
-    Items under five words, and null or empty texts, are contained nowhere.
+    Items of two to four words are contained where the same words follow each
+    other; a single word, and null or empty texts, are contained nowhere.
     Returns text_key (a hash of the document's text), doc_id, item_id, windows
     (how many were found) and item_windows; a pair once, however often the row
     repeats.
     """
     bound_batches(docs.sparkSession)
     bench = store(benchmark_windows(items, item_id, item_text), "benchmark-windows")
+    short = [row["size"] for row in bench.where(F.col("size") < WINDOW).select("size").distinct().collect()]
     shared = SparkSession.active().sparkContext.broadcast(make_sift(bench.select("window")))
 
     @F.pandas_udf(FOUND)
     def sifted(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         templates = Templates()
         for texts in batches:
-            yield _found(templates, texts, shared.value)
+            yield _found(templates, texts, shared.value, short)
 
     read = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_key"),
                        sifted(F.col(text).cast("string")).alias("found"))
-    hits = store(read.select("doc_id", "text_key", F.inline("found")).distinct(), "sifted-windows").join(bench, "window")
+    hits = store(read.select("doc_id", "text_key", F.inline("found")).distinct(), "sifted-windows").join(bench, ["window", "size"])
+    # In an item without a word, only windows with its own values count; others need no comparing.
+    hits = hits.where((F.col("item_worded") > 0) | (F.col("slots") == F.col("item_slots")))
     # Stretches of twice the item's length, one beginning every length: any
     # occurrence lies whole in one of them.
     stretch = F.floor(F.col("place") / (F.col("item_windows") + WINDOW))

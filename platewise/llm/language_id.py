@@ -37,7 +37,10 @@ SIZES = (1, 2, 3, 4)
 BITS = 14
 # Labelled rows of each language that the machines are trained on, about.
 SAMPLE_ROWS = 500
-LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
 
 
 def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +99,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and confidence; ``und`` and 0 for a text that is null or has no letter."""
-        if not text or not self.families or not LETTER.search(text):
+        if not text or not self.families or not has_letter(text):
             return UNKNOWN, 0.0
         used, values = features(text.encode())
         family, sure = self._vote(sorted(self.families), used, values)
@@ -151,10 +154,10 @@ def predicted(text: Column, model: LanguageModel) -> Column:
 def _has_letter(text: Column) -> Column:
 
     @F.pandas_udf("boolean")
-    def has_letter(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda x: bool(x and LETTER.search(x))).astype(bool)
+    def found(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda x: has_letter(x or "")).astype(bool)
 
-    return has_letter(text.cast("string"))
+    return found(text.cast("string"))
 
 
 def keep_identified(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:

@@ -16,6 +16,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -28,42 +29,56 @@ from platewise.llm.store import bound_batches
 SAMPLE_PAGES = 2000
 
 # Elements whose content is never shown as text.
-HIDDEN = "script|style|noscript|template|svg|math|iframe|object|title|textarea|select|canvas|audio|video"
+HIDDEN = "script|style|noscript|template|svg|iframe|object|title|textarea|select|canvas|audio|video"
 # Tags that a page's head may hold beside hidden elements; any other tag, or text, ends it.
 HEAD_TAGS = set("head meta link base basefont bgsound".split())
 # A hidden element, comment or declaration; a tag, its quoted values closed; or text up to the next tag.
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:[^\"'<>]|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>?"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^\"'<>]|\"[^\"<]*\"|'[^'<]*')*|[^<>]*)>?|[^<]+|<", re.S | re.I)
-MARKS = re.compile(r"\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+MARKS = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 # Elements inside a line of text; all others end a block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q s samp "
-             "small span strike strong sub sup time tt u var wbr".split())
+             "small span strike strong sub sup time tt u var wbr math mrow mi mn mo ms mtext mspace mfrac msqrt mroot "
+             "mstyle msup msub msubsup munder mover munderover semantics".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = {"article", "main"}
 # Elements that hold the main text whatever their marks say, such as <body class="no-sidebar">.
 WHOLE = {"html", "body", "main"}
-# Elements, and words in their class, id or role, that mark no part of the main text.
+# Headings, paragraphs and what they stand in belong to the text whatever their own marks say.
+TEXT = set("h1 h2 h3 h4 h5 h6 p blockquote pre figure figcaption table tbody thead tr td th".split())
+# Elements, and names in their class, id or role, that mark no part of the main text.
 BOILERPLATE = set("nav footer aside form button menu dialog".split())
 BOILERPLATE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner sponsored sponsor promo nav navbar navigation menu "
     "breadcrumb breadcrumbs footer sidebar widget related recommended share sharing social comment comments "
     "disqus cookie cookies consent notice popup modal newsletter subscribe login signup search pagination "
     "complementary contentinfo".split())
-WORD_PART = re.compile(r"[a-z]+")
+# A compound such as comment-list or site-footer marks boilerplate if it is made of those words and these alone.
+NEUTRAL_WORDS = set(
+    "area article articles aside bar block body bottom box button buttons container content div entry footer form global "
+    "group header holder icons inner item items left link links list main message page post posts primary right secondary "
+    "section site slot stories thread top unit wrap wrapper".split())
+WORD_PART = re.compile(r"[^\W_]+")
 
 # A word or tag of a kind that no labelled page shows.
-PRIOR = {"word": 1.0, "tag": -0.5}
+PRIOR = {"word": 1.0, "tag": -0.2}
 
 
+@lru_cache(10_000)
 def _is_boilerplate(name: str, marks: str) -> bool:
-    return name in BOILERPLATE or not BOILERPLATE_WORDS.isdisjoint(WORD_PART.findall(marks))
+    """Whether the element, or any of its marks as a whole, says that it is no part of the text."""
+    if name in BOILERPLATE:
+        return True
+    parts = [set(WORD_PART.findall(mark)) for mark in marks.split()]
+    return name not in TEXT and any(
+        BOILERPLATE_WORDS & words and words <= BOILERPLATE_WORDS | NEUTRAL_WORDS for words in parts)
 
 
 def read_page(source: str) -> Iterator[tuple]:
     """The page's parts in order.
 
-    ("tag", kind, in_article, ends_block) and ("text", kind, in_article,
+    ("tag", kind, in_article, skipped) and ("text", kind, in_article,
     skipped, text): ``kind`` is the innermost open block, such as ``p`` or
     ``div.ad``; ``skipped`` tells that an open element marks boilerplate.
     """
@@ -92,13 +107,13 @@ def read_page(source: str) -> Iterator[tuple]:
                 yield "text", open_blocks[-1][1], open_blocks[-1][2], open_blocks[-1][3], " "
             continue
         if token[2]:
-            kind, inside = "/" + name, open_blocks[-1][2]
+            kind, inside, skip = "/" + name, open_blocks[-1][2], open_blocks[-1][3]
             for depth in range(len(open_blocks) - 1, 0, -1):
                 if open_blocks[depth][0] == name:
                     kind = "/" + open_blocks[depth][1]
                     del open_blocks[depth:]
                     break
-            yield "tag", kind, inside and open_blocks[-1][2], True
+            yield "tag", kind, inside and open_blocks[-1][2], skip
             continue
         marks = " ".join(a or b or c for a, b, c in MARKS.findall(token[4])).lower() if token[4] else ""
         if name in ("p", "li", "dt", "dd", "option", "tr", "td", "th") and open_blocks[-1][0] == name:
@@ -110,7 +125,7 @@ def read_page(source: str) -> Iterator[tuple]:
         whole = name in WHOLE or (name == "article" and all(block[0] != "article" for block in open_blocks))
         skip = (skipped and name not in WHOLE) or (not whole and _is_boilerplate(name, marks)) or (
             name == "header" and not inside)
-        yield "tag", kind, inside, True
+        yield "tag", kind, inside, skip
         if name not in VOID and not token[0].endswith("/>"):
             open_blocks.append((name, kind, inside_now, skip))
 
@@ -145,7 +160,7 @@ def extract(source: str, learned: dict[tuple[str, str], float]) -> str:
     for i, part in enumerate(parts):
         what = "word" if part[0] == "text" else "tag"
         # What is left out anyway doesn't part the text around it.
-        size = 1 if what == "tag" else 0 if part[3] else len(part[4].split())
+        size = 0 if part[3] else 1 if what == "tag" else len(part[4].split())
         total += size * learned.get((what, part[1]), PRIOR[what])
         if total <= 0:
             total, start = 0.0, i + 1
@@ -194,5 +209,10 @@ def main_text(source: Column, learned: dict[tuple[str, str], float]) -> Column:
 
 
 def extract_pages(pages: DataFrame, source: str = "html") -> DataFrame:
-    """``pages`` with column ``text``, each page's main text, in place of its source."""
-    return pages.withColumn("text", main_text(F.col(source), learn_weights(pages, source))).drop(source)
+    """``pages`` with column ``text``, each page's main text, in place of its source.
+
+    A column ``text`` that is there already is replaced; every row keeps its
+    place, repeated ones too, and an empty table stays empty.
+    """
+    text = main_text(F.col(source), learn_weights(pages, source)).alias("text")
+    return pages.select(*[F.col(f"`{c}`") for c in pages.columns if c not in (source, "text")], text)

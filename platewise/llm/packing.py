@@ -28,6 +28,10 @@ SCHEMA = ("doc_id long, start long, length long, doc_tokens long, "
           "sequence_id long, offset long, token_ids binary")
 
 
+# Numbers that a differencing may hold, a sum for each piece and window: 32 MB.
+MAX_SUMS = 4 << 20
+
+
 def differencing(sizes: list[int], windows: int) -> np.ndarray:
     """The window (0 to ``windows`` - 1) of each size, by multiway differencing."""
     # Partial partition: (-spread, number, its windows' sums above the least, largest first).
@@ -112,7 +116,8 @@ def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                         length = min(piece, total - start)
                         rest.append((key, start, length, total, ids[4 * start:4 * (start + length)]))
                         waiting += length
-                    if waiting >= group * capacity:
+                    # Many small pieces are packed before their group is full.
+                    if waiting >= group * capacity or len(rest) * (waiting // capacity + 1) >= MAX_SUMS:
                         rows += deal()
                 if rows:
                     yield _batch(rows)

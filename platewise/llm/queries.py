@@ -75,7 +75,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select(
         "doc_id", "text", (fold(F.col("doc_id"), 4) == 2).alias("held_out"))
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.where("not held_out").join(labels, "doc_id"))
+    model = toxicity.fit(docs.where("not held_out"), labels)
     scored = docs.select("doc_id", "held_out", toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 

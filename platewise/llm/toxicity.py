@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm.store import bound_batches
+from platewise.llm.store import bound_batches, store
 
 START = 4
 PASSAGE = 5
@@ -98,22 +98,29 @@ def train(counts: dict[str, tuple[int, int]]) -> ToxicityModel:
                          {start: value + rests[start] for start, value in starts.items()}, unseen.get("", 0.0))
 
 
-def fit(labelled: DataFrame, text: str = "text", toxic: str = "toxic", sample: int = SAMPLE_ROWS) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
+        sample: int = SAMPLE_ROWS) -> ToxicityModel:
     """A model from about ``sample`` texts of each class, chosen by their hash.
 
-    Copies count once.  Without rows of both classes, all texts get the score
-    of the one there is.
+    ``labels`` gives ``toxic`` (0 or 1) by ``key``; documents without a label, a
+    key or a text take no part.  Only hashes of the texts are joined with the
+    labels; the chosen texts are fetched afterwards.  Copies count once.  Without
+    rows of both classes, all texts get the score of the one there is.
     """
-    bound_batches(labelled.sparkSession)
-    rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(toxic).cast("int").alias("toxic")).where(
-        "text is not null and toxic in (0, 1)")
-    found = rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.xxhash64("text")).alias("texts")).collect()
+    bound_batches(docs.sparkSession)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).where("text is not null")
+    known = labels.select(F.col(key).alias("key"), F.col(toxic).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    rows = store(texts.select("key", F.xxhash64("text").alias("hash")).join(known, "key"), "labelled-texts")
+    found = rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("hash").alias("texts")).collect()
     sizes, distinct = {r.toxic: r.n for r in found}, {r.toxic: r.texts for r in found}
     if len(sizes) < 2:
         return ToxicityModel(slope=0.0, offset=50.0 if 1 in sizes else -50.0)
     share = F.when(F.col("toxic") == 1, min(1.0, sample / distinct[1])).otherwise(min(1.0, sample / distinct[0]))
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    chosen = rows.where(place < share * 1_000_000).dropDuplicates()
+    place = F.pmod("hash", F.lit(1_000_000))
+    # One key for each chosen text: as many rows as the sample has, whatever the table's size.
+    sampled = rows.where(place < share * 1_000_000).groupBy("toxic", "hash").agg(F.min("key").alias("key"))
+    chosen = store(texts.withColumn("hash", F.xxhash64("text")).join(F.broadcast(sampled), ["key", "hash"])
+                   .dropDuplicates(["toxic", "hash"]), "sampled-texts")
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
     scaling = place % SCALE_PART == 0
     found = (chosen.where(~scaling).select("toxic", F.explode(words).alias("word")).groupBy("word")

@@ -93,14 +93,14 @@ def judge_urls(urls: DataFrame, rules: Sequence[Rule], url: str = "url", support
     these names in ``urls`` are replaced.
     """
     host, path = url_parts(F.col(url))
-    parsed = (urls.withColumn("host", host).withColumn("path", path)
-              .withColumn("_listed", listed_rule(F.col("host"), F.col("path"), rules))
-              .withColumn("_tokens", url_tokens(F.col("host"), F.col("path"))))
-    decided = parsed.where("_listed is not null").select(
-        F.col("_tokens").alias("tokens"), F.col("_listed.verdict").alias("verdict"))
-    open_ones = parsed.where("_listed is null").select(F.col("_tokens").alias("tokens"))
+    # The row's own columns are kept aside, so that no name of theirs gets in the way.
+    parsed = (urls.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
+              .withColumn("listed", listed_rule(F.col("host"), F.col("path"), rules))
+              .withColumn("tokens", url_tokens(F.col("host"), F.col("path"))))
+    decided = parsed.where("listed is not null").select("tokens", F.col("listed.verdict").alias("verdict"))
+    open_ones = parsed.where("listed is null").select("tokens")
     mined = store(match_rules(open_ones, mine_rules(decided, support, confidence)), "url-verdicts")
-    judged = parsed.join(mined.withColumnRenamed("tokens", "_tokens"), "_tokens", "left")
-    return (judged.withColumn("rule", F.col("_listed.rule"))
-            .withColumn("verdict", F.coalesce("_listed.verdict", "mined", F.lit(DEFAULT)))
-            .drop("_tokens", "_listed", "mined"))
+    own = [F.col("row")[c].alias(c) for c in urls.columns if c not in ("host", "path", "rule", "verdict")]
+    return parsed.join(mined, "tokens", "left").select(
+        *own, "host", "path", F.col("listed.rule").alias("rule"),
+        F.coalesce("listed.verdict", "mined", F.lit(DEFAULT)).alias("verdict"))

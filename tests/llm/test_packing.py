@@ -87,3 +87,11 @@ def test_packed_pieces_are_the_documents(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(docs, tokenizer_dir=FOLDER).count() == 0
+
+
+def test_very_many_empty_texts_are_packed_in_bounded_groups(spark):
+    from platewise.llm import packing
+    docs = spark.range(0, 150_000, 1, 1).selectExpr("id AS doc_id", "'' AS text")
+    found = packing.pack_documents(docs).groupBy("sequence_id").count().collect()
+    assert sum(r["count"] for r in found) == 150_000 and max(r["count"] for r in found) <= 2048
+    assert len(found) <= 1.02 * 150_000 / 2048 + 2

@@ -108,6 +108,23 @@ def test_repetitive_benchmark_items_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (2, 4), (3, 3), (4, 1)]
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    docs = [(1, "First: what is 2+2? Nobody knows."), (2, "What is 3+3?"), (3, "Is 2+2? What"), (4, "The answer"), (5, "Paris")]
+    items = spark.createDataFrame([(1, "What is 2+2?"), (2, "Paris"), (3, "the answer.")], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (4, 3)]
+
+
+def test_a_long_list_of_numbers_takes_no_long_time(spark):
+    rng = random.Random(8)
+    numbers = [str(rng.randint(0, 10**6)) for _ in range(1000)]
+    table = [str(rng.randint(0, 10**6)) for _ in range(3000)]
+    items = spark.createDataFrame([(1, " ".join(numbers))], "item_id long, text string")
+    docs = [(1, " ".join(table)), (2, " ".join(table[:900] + numbers + table[900:]))]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert [r.doc_id for r in found] == [2]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
