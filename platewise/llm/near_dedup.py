@@ -106,9 +106,12 @@ def _sets(docs: DataFrame, size: int, texts: DataFrame | None = None) -> DataFra
 
 def shared_buckets(sets: DataFrame) -> DataFrame:
     """set_key, n_shingles, bucket and its members, for buckets of more than one set."""
-    entries = sets.select("set_key", "n_shingles", F.explode("numbers").alias("bucket"))
+    # Half as long as the keys themselves; two keys of one number would only add members.
+    number = F.xxhash64("set_key").alias("number")
+    entries = sets.select(number, F.explode("numbers").alias("bucket"))
     full = store(entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1"), "buckets")
-    return store(entries.join(full, "bucket"), "shared-buckets")
+    return store(entries.join(full, "bucket").join(sets.select(number, "set_key", "n_shingles"), "number").drop("number"),
+                 "shared-buckets")
 
 
 def candidate_links(shared: DataFrame) -> DataFrame:
@@ -181,18 +184,23 @@ def remaining_links(shared: DataFrame, shingles: DataFrame, roots: DataFrame) ->
             firsts.append(values[order[:len(values) - -(-PERCENT * len(values) // 100) + 1]])
         return pa.array(firsts, pa.list_(pa.int64()))
 
-    entries = store(wanted.select("set_key", "group", F.size("numbers").alias("n"),
-                                  F.posexplode(rarest("numbers")).alias("place", "shingle"))
-                    .withColumn("left", F.col("n") - F.col("place")), "rarest-shingles")
-    groups = store(entries.select("shingle", "group").distinct(), "groups-by-shingle")
-    one, other = (groups.select("shingle", F.col("group").alias(name)) for name in ("one", "other"))
-    pairs = one.join(other, "shingle").where("one < other")
-    first = entries.select("shingle", F.col("group").alias("one"), F.col("set_key").alias("a"),
-                           F.col("n").alias("n_a"), F.col("left").alias("left_a"))
-    second = entries.select("shingle", F.col("group").alias("other"), F.col("set_key").alias("b"),
-                            F.col("n").alias("n_b"), F.col("left").alias("left_b"))
+    sets, groups = F.xxhash64("set_key").alias("set"), F.xxhash64("group").alias("group")
+    entries = store(wanted.select(sets, groups, F.size("numbers").alias("n"), F.posexplode(rarest("numbers")).alias("place", "shingle"))
+                    .select("set", "group", "n", (F.col("n") - F.col("place")).alias("left"), "shingle"), "rarest-shingles")
+
+    def side(rows: DataFrame, end: str, *shared: str) -> DataFrame:
+        return rows.select(*shared, *[F.col(c).alias(f"{c}_{end}") for c in rows.columns if c not in shared])
+
     near = F.least("left_a", "left_b") * (100 + PERCENT) >= PERCENT * (F.col("n_a") + F.col("n_b"))
-    return pairs.join(first, ["shingle", "one"]).join(second, ["shingle", "other"]).where(near).select("a", "b").distinct()
+    # Groups meet first, each by the most that any of its sets could have in common with another.
+    best = entries.groupBy("shingle", "group").agg(F.min("n").alias("n"), F.max("left").alias("left"))
+    pairs = (side(best, "a", "shingle").join(side(best, "b", "shingle"), "shingle")
+             .where((F.col("group_a") < F.col("group_b")) & near).select("shingle", "group_a", "group_b"))
+    candidates = (pairs.join(side(entries, "a", "shingle"), ["shingle", "group_a"])
+                  .join(side(entries, "b", "shingle"), ["shingle", "group_b"]).where(near).select("set_a", "set_b").distinct())
+    keys = apart.select(sets, "set_key")
+    return (candidates.join(keys.select(F.col("set").alias("set_a"), F.col("set_key").alias("a")), "set_a")
+            .join(keys.select(F.col("set").alias("set_b"), F.col("set_key").alias("b")), "set_b").select("a", "b"))
 
 
 def verified(links: DataFrame, shingles: DataFrame, percent: int = PERCENT) -> DataFrame:
