@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators import (activity, enrich, forecast, gold, marts, patterns, people, profiles, quality, reports,
-                                 snapshots, subtotals, totals)
+                                 settlement, snapshots, subtotals, totals)
 from platewise.operators.conform import conform_meals
 from platewise.plans import frames
 from platewise.plans.concurrent import run_all
@@ -351,6 +351,21 @@ def overspend_forecast(spark: SparkSession, root: str) -> DataFrame:
     return forecast.overspend_forecast(frames.member_totals(RawTables(spark, root)))
 
 
+def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """What each restaurant will earn in the month after the newest one."""
+    raw = RawTables(spark, root)
+    recent = forecast.recent_revenue(frames.orders(raw), raw.restaurants)
+    return forecast.revenue_forecast(_publish(spark, recent, "silver", "recent_restaurant_revenue"))
+
+
+def restaurant_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """What each restaurant is owed per month; orders that can't be settled go to ``silver.unsettled_orders``."""
+    raw = RawTables(spark, root)
+    orders = settlement.billable_orders(raw.food_orders, raw.restaurants)
+    _publish(spark, settlement.set_aside(orders), "silver", "unsettled_orders")
+    return _publish(spark, settlement.settlements(orders), "gold", "restaurant_settlement")
+
+
 def revenue_subtotals(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and customers by city, cuisine and restaurant, with every subtotal."""
     return subtotals.revenue_subtotals(frames.orders_enriched(RawTables(spark, root)))

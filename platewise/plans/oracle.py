@@ -548,6 +548,25 @@ persons AS (SELECT a AS member_id, min(b) AS person_id, count(*) AS id_count FRO
 SELECT * FROM persons WHERE id_count > 1"""
 
 
+RESTAURANT_SETTLEMENT_SQL = f"""WITH exported AS (
+  SELECT DISTINCT {_TOKEN} AS tok, id, order_date, restaurant_id, total_order FROM food_orders
+),
+instants AS (SELECT tok, row_number() OVER (ORDER BY tok DESC) AS age FROM (SELECT DISTINCT tok FROM exported)),
+payouts AS (
+  SELECT i.age, o.restaurant_id, CAST(date_trunc('month', o.order_date) AS DATE) AS order_month,
+         count(*) AS orders, sum(o.total_order) AS revenue,
+         CAST(round(sum(o.total_order * r.income_persentage), 2) AS DECIMAL(38,2)) AS commission
+  FROM exported o JOIN instants i ON i.tok = o.tok AND i.age <= 2
+  JOIN restaurants r ON r.id = o.restaurant_id AND r.income_persentage IS NOT NULL
+  WHERE o.order_date IS NOT NULL AND o.total_order IS NOT NULL
+  GROUP BY ALL
+)
+SELECT restaurant_id, order_month, coalesce(n.orders, 0), coalesce(n.revenue, 0), coalesce(n.commission, 0),
+       coalesce(n.revenue - n.commission, 0), coalesce(p.revenue - p.commission, 0),
+       coalesce(n.revenue - n.commission, 0) - coalesce(p.revenue - p.commission, 0)
+FROM (SELECT * FROM payouts WHERE age = 1) n
+FULL JOIN (SELECT * FROM payouts WHERE age = 2) p USING (restaurant_id, order_month)"""
+
 ORACLE_SQL = {
     "current_orders": CURRENT_ORDERS_SQL,
     "current_order_details": CURRENT_ORDER_DETAILS_SQL,
@@ -604,4 +623,5 @@ ORACLE_SQL = {
     "member_order_streaks": MEMBER_ORDER_STREAKS_SQL,
     "unusual_restaurant_days": UNUSUAL_RESTAURANT_DAYS_SQL,
     "duplicate_members": DUPLICATE_MEMBERS_SQL,
+    "restaurant_settlement": RESTAURANT_SETTLEMENT_SQL,
 }
