@@ -163,13 +163,13 @@ def benchmark_windows(items: DataFrame, item_id: str, text: str) -> DataFrame:
 
 
 def _steady(hits: list[list[int]], values: dict[int, int]) -> dict[int, int] | None:
-    """``values`` with those that the hits' slots add, or None if a value of the item gets a second one."""
-    values = dict(values)
+    """What the hits' slots add to ``values``, or None if a value of the item gets a second one."""
+    added: dict[int, int] = {}
     for hit in hits:
         for own, other in zip(hit[2:2 + WINDOW], hit[2 + WINDOW:]):
-            if own and values.setdefault(own, other) != other:
+            if own and values.get(own, other) != other or own and added.setdefault(own, other) != other:
                 return None
-    return values
+    return added
 
 
 def aligned_windows(hits: list[list[int]], worded: int) -> int:
@@ -197,7 +197,7 @@ def aligned_windows(hits: list[list[int]], worded: int) -> int:
                 new = [hit for hit in lines[line] if hit[0] not in found]
                 agreed = _steady(new, values) if new else None
                 if agreed is not None:
-                    values = agreed
+                    values |= agreed
                     found |= {hit[0]: hit for hit in new}
         with_word = sum(0 in hit[2:2 + WINDOW] for hit in found.values())
         same = sum(0 not in hit[2:2 + WINDOW] and hit[2:2 + WINDOW] == hit[2 + WINDOW:] for hit in found.values())
@@ -207,6 +207,23 @@ def aligned_windows(hits: list[list[int]], worded: int) -> int:
     return best
 
 
+def _hits(rows: DataFrame, bench: DataFrame) -> DataFrame:
+    """The windows of documents (``rows``) with those of the benchmark that may count for them.
+
+    Windows of slots alone have one template, which every list of numbers is full
+    of.  They are therefore not all paired: they must have the item's own values,
+    or lie where a window with a word puts them.
+    """
+    has_word = F.array_contains("item_slots", F.lit(0).cast("long"))
+    worded, bare = bench.where(has_word), bench.where(~has_word)
+    by_word = rows.join(worded, ["window", "size"])
+    same = rows.join(bare.withColumn("slots", F.col("item_slots")), ["window", "size", "slots"])
+    lines = by_word.select("text_key", "item_id", (F.col("place") - F.col("item_place")).alias("line")).distinct()
+    led = lines.join(bare, "item_id").withColumn("place", F.col("item_place") + F.col("line")).join(
+        rows, ["text_key", "place", "window", "size"])
+    return by_word.unionByName(same).unionByName(led.drop("line").where(F.col("slots") != F.col("item_slots")))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
                item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Pairs of documents and the benchmark items that they contain.
@@ -232,9 +249,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
 
     read = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_key"),
                        sifted(F.col(text).cast("string")).alias("found"))
-    hits = store(read.select("doc_id", "text_key", F.inline("found")).distinct(), "sifted-windows").join(bench, ["window", "size"])
-    # In an item without a word, only windows with its own values count; others need no comparing.
-    hits = hits.where((F.col("item_worded") > 0) | (F.col("slots") == F.col("item_slots")))
+    hits = _hits(store(read.select("doc_id", "text_key", F.inline("found")).distinct(), "sifted-windows"), bench)
     # Stretches of twice the item's length, one beginning every length: any
     # occurrence lies whole in one of them.
     stretch = F.floor(F.col("place") / (F.col("item_windows") + WINDOW))

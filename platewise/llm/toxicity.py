@@ -1,6 +1,8 @@
 """Toxicity by two Kneser-Ney language models, one for each class.
 
-A word is read in two units: its first ``START`` letters, then the rest.  Each
+A word counts by the word before it where enough texts have both, and else by
+itself, so that phrases made of ordinary words are learned.  By itself, it is read
+in two units: its first ``START`` letters, then the rest.  Each
 model gives the probability of a unit after the one before it within the word:
 the class's own discounted counts, with the rest of the mass spread by backoff
 counts that both classes share.  A rare expression thus counts by what is known
@@ -27,6 +29,10 @@ from platewise.llm.store import bound_batches, store
 START = 4
 PASSAGE = 5
 DISCOUNT = 0.75
+# Texts of the sample that must have a pair of words for it to count: what fewer have is mostly chance.
+# LEAST_REST is the mass that a word leaves for others after it at least.
+PAIR_TEXTS = 20
+LEAST_REST = 0.01
 # Labelled rows of each class that the models are trained on, about.
 SAMPLE_ROWS = 4000
 # Of those, one in so many is kept to fit the scale of the scores.
@@ -37,19 +43,28 @@ WORD = re.compile(r"[^\W\d_]+")
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood differences: of known words, of other words by their start, and of the rest."""
+    """Log-likelihood differences: of known words, of other words by their start, and of the rest.
+
+    ``pairs`` has those of words after a certain other one, and ``after`` what to
+    add for any further word after it.
+    """
 
     words: dict[str, float] = field(default_factory=dict)
     starts: dict[str, float] = field(default_factory=dict)
     other: float = 0.0
+    pairs: dict[tuple[str, str], float] = field(default_factory=dict)
+    after: dict[str, float] = field(default_factory=dict)
     slope: float = 1.0
     offset: float = 0.0
 
     def difference(self, text: str | None) -> float:
         """Toxic less ordinary log-likelihood for each word, in the passage where it is highest."""
-        words, starts, other = self.words, self.starts, self.other
-        values = [words[w] if w in words else starts.get(w[:START], other)
-                  for w in WORD.findall((text or "").lower())]
+        words, starts, other, pairs, after = self.words, self.starts, self.other, self.pairs, self.after
+        found = WORD.findall((text or "").lower())
+        values = [words[w] if w in words else starts.get(w[:START], other) for w in found]
+        for i, pair in enumerate(zip(found, found[1:]), 1):
+            if pair[0] in after:
+                values[i] = pairs[pair] if pair in pairs else values[i] + after[pair[0]]
         if len(values) <= PASSAGE:
             return sum(values) / PASSAGE
         sums = np.concatenate([[0.0], np.cumsum(values)])
@@ -60,9 +75,11 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-50.0, min(50.0, self.slope * self.difference(text) + self.offset))))
 
 
-def _unit_differences(counts: dict[str, tuple[int, int]], before: int, end: int | None
-                      ) -> tuple[dict[str, float], dict[str, float]]:
-    """For the unit of each word from ``before`` to ``end``: its difference, and that of unseen ones by context.
+Both = tuple[float, float]  # of the toxic and of the ordinary class
+
+
+def _unit_likelihoods(counts: dict[str, Both], before: int, end: int | None) -> tuple[dict[str, Both], dict[str, Both]]:
+    """For the unit of each word from ``before`` to ``end``: its likelihoods, and the mass left for unseen ones by context.
 
     ``counts`` has the toxic and ordinary counts of each word.
     """
@@ -86,16 +103,33 @@ def _unit_differences(counts: dict[str, tuple[int, int]], before: int, end: int
         seen = max(own[label, unit] - DISCOUNT, 0) / total[label, context] if total[label, context] else 0.0
         return seen + rest(label, context) * ways[unit] / all_ways[context]
 
-    return ({unit: math.log(likelihood(0, unit) / likelihood(1, unit)) for unit in ways},
-            {context: math.log(rest(0, context) / rest(1, context)) for context in all_ways})
+    return ({unit: (likelihood(0, unit), likelihood(1, unit)) for unit in ways},
+            {context: (rest(0, context), rest(1, context)) for context in all_ways})
+
+
+def _difference(*factors: Both) -> float:
+    return sum(math.log(toxic / ordinary) for toxic, ordinary in factors)
+
+
+def train(counts: dict[str, Both], pairs: dict[tuple[str, str], Both] | None = None) -> ToxicityModel:
+    """The model of words, and of words after others, with their counts in toxic and in ordinary texts."""
+    starts, unseen = _unit_likelihoods(counts, 0, START)
+    wholes, rests = _unit_likelihoods(counts, START, None)
+    seen = {pair: tuple(max(n - DISCOUNT, 0) / max(of, n, 1) for n, of in zip(both, counts[pair[0]]))
+            for pair, both in (pairs or {}).items()}
+    left: dict[str, Both] = {}
+    for (first, _), (toxic, ordinary) in seen.items():
+        rest = left.get(first, (1.0, 1.0))
+        left[first] = rest[0] - toxic, rest[1] - ordinary
 
+    def after(first: str, word: str) -> Both:
+        alone = [a * b for a, b in zip(starts[word[:START]], wholes[word])]
+        return tuple(own + max(rest, LEAST_REST) * one for own, rest, one in zip(seen[first, word], left[first], alone))
 
-def train(counts: dict[str, tuple[int, int]]) -> ToxicityModel:
-    """The model of words with their counts in toxic and in ordinary texts."""
-    starts, unseen = _unit_differences(counts, 0, START)
-    wholes, rests = _unit_differences(counts, START, None)
-    return ToxicityModel({word: starts[word[:START]] + wholes[word] for word in counts},
-                         {start: value + rests[start] for start, value in starts.items()}, unseen.get("", 0.0))
+    return ToxicityModel({word: _difference(starts[word[:START]], wholes[word]) for word in counts},
+                         {start: _difference(both, rests[start]) for start, both in starts.items()},
+                         _difference(unseen[""]) if unseen else 0.0, {pair: _difference(after(*pair)) for pair in seen},
+                         {first: _difference([max(rest, LEAST_REST) for rest in both]) for first, both in left.items()})
 
 
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
@@ -123,9 +157,16 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
                    .dropDuplicates(["toxic", "hash"]), "sampled-texts")
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))
     scaling = place % SCALE_PART == 0
-    found = (chosen.where(~scaling).select("toxic", F.explode(words).alias("word")).groupBy("word")
-             .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))).toPandas()
-    model = train(dict(zip(found["word"], zip(found["toxic"].tolist(), found["ordinary"].tolist()))))
+    learned = chosen.where(~scaling).select("toxic", words.alias("words"))
+    both = F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")
+    found = learned.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(*both).toPandas()
+    # A text counts once for each pair, and rare pairs say little of other texts.
+    neighbours = F.array_distinct(F.arrays_zip(F.col("words").alias("first"), F.slice("words", 2, F.size("words")).alias("second")))
+    paired = (learned.where(F.size("words") > 1).select("toxic", F.inline(neighbours)).toDF("toxic", "first", "second")
+              .where("second is not null").groupBy("first", "second").agg(*both)
+              .where(F.col("toxic") + F.col("ordinary") >= PAIR_TEXTS)).toPandas()
+    model = train(dict(zip(found["word"], zip(found["toxic"].tolist(), found["ordinary"].tolist()))),
+                  dict(zip(zip(paired["first"], paired["second"]), zip(paired["toxic"].tolist(), paired["ordinary"].tolist()))))
     held = chosen.where(scaling).select("toxic", difference(F.col("text"), model).alias("x")).collect()
     x, y = np.array([r.x for r in held]), np.array([r.toxic for r in held])
     if len(set(y.tolist())) == 2:

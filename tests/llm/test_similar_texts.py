@@ -125,6 +125,19 @@ def test_a_long_list_of_numbers_takes_no_long_time(spark):
     assert [r.doc_id for r in found] == [2]
 
 
+def test_words_with_a_long_list_of_numbers(spark):
+    """An item of both is found with other numbers too, and quickly told from long tables with the same heading."""
+    rng = random.Random(9)
+
+    def numbers(count):
+        return " ".join(str(n) for n in rng.sample(range(10**6), count))
+    heading = "Find the sum of all odd numbers in this list and write it down:"
+    docs = [(1, f"{heading} {numbers(3000)}"), (2, f"{numbers(900)} {heading} {numbers(1000)} {numbers(900)}"), (3, numbers(3000))]
+    items = spark.createDataFrame([(1, f"{heading} {numbers(1000)}")], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert sorted(r.doc_id for r in found) == [1, 2]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
