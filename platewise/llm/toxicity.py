@@ -161,12 +161,13 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     both = F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")
     found = learned.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(*both).toPandas()
     # A text counts once for each pair, and rare pairs say little of other texts.
-    neighbours = F.array_distinct(F.arrays_zip(F.col("words").alias("first"), F.slice("words", 2, F.size("words")).alias("second")))
-    paired = (learned.where(F.size("words") > 1).select("toxic", F.inline(neighbours)).toDF("toxic", "first", "second")
-              .where("second is not null").groupBy("first", "second").agg(*both)
+    # Pairs are joined to one string, which Spark tells apart by hash; it compares structs one by one.
+    neighbours = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
+    paired = (learned.select("toxic", F.explode(F.array_distinct(neighbours)).alias("pair"))
+              .where("pair is not null").groupBy("pair").agg(*both)
               .where(F.col("toxic") + F.col("ordinary") >= PAIR_TEXTS)).toPandas()
     model = train(dict(zip(found["word"], zip(found["toxic"].tolist(), found["ordinary"].tolist()))),
-                  dict(zip(zip(paired["first"], paired["second"]), zip(paired["toxic"].tolist(), paired["ordinary"].tolist()))))
+                  dict(zip((tuple(pair.split(" ")) for pair in paired["pair"]), zip(paired["toxic"].tolist(), paired["ordinary"].tolist()))))
     held = chosen.where(scaling).select("toxic", difference(F.col("text"), model).alias("x")).collect()
     x, y = np.array([r.x for r in held]), np.array([r.toxic for r in held])
     if len(set(y.tolist())) == 2:
