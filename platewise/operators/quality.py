@@ -2,8 +2,9 @@
 
 Parquet tables cannot enforce keys, so the checks return the violations as
 DataFrames before data is loaded into a keyed database or published.  Every
-check is an aggregation (partial counts map-side, so a hot key is combined
-before the shuffle) or an anti join; nothing is collected.
+check is an aggregation or an anti join; nothing is collected.  Keys are dealt
+out before they are counted, as nearly all are distinct; references are counted
+before the shuffle too, so a hot one is combined there.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.operators.snapshots import by_key
+
 
 def _union(parts: Iterable[DataFrame]) -> DataFrame:
     parts = list(parts)
@@ -24,7 +27,8 @@ def _union(parts: Iterable[DataFrame]) -> DataFrame:
 
 def key_violations(df: DataFrame, table: str, key: str = "id") -> DataFrame:
     """table_name, key_value, row_count for key values that are null or repeated."""
-    counts = df.groupBy(F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias("row_count"))
+    keys = by_key(df.select(F.col(key).alias("key_value")), ["key_value"])
+    counts = keys.groupBy("key_value").agg(F.count(F.lit(1)).alias("row_count"))
     bad = counts.where(F.col("key_value").isNull() | (F.col("row_count") > 1))
     return bad.select(F.lit(table).alias("table_name"), "key_value", "row_count")
 

@@ -244,3 +244,15 @@ def test_gold_revenue_by_month_is_chronological_and_rounded(spark):
         (dt.date(2025, 2, 1), 2, D("16.01"), D("0.38"), D("5.34")),
         (None, 1, D("3.00"), D("0.10"), D("3.00")),
     ]
+
+
+def test_distinct_keys_are_spread_over_all_partitions(spark):
+    rows = spark.range(1000).selectExpr("id div 2 AS id", "'x' AS name")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for whole in (False, True):
+        once = snapshots.once_per_key(rows, ["id"], whole)
+        assert once.count() == 500
+        assert once.rdd.getNumPartitions() == partitions
+    repeated = quality.key_violations(rows, "numbers")
+    assert repeated.count() == 500
+    assert repeated.rdd.getNumPartitions() == partitions
