@@ -170,6 +170,17 @@ def _land(stage_dir: str, rel: str, text: str, when: dt.datetime) -> None:
     os.utime(path, (stamp, stamp))
 
 
+def test_a_lake_keeps_as_many_of_its_own_versions_as_told(spark, tmp_path):
+    root = str(tmp_path / "lake")
+    Lake(spark, root).publish(spark.range(1), "kept_layer", "numbers")
+    lake = Lake(spark, root, keep=2)
+    for n in (2, 3, 4):
+        stored = lake.publish(spark.range(n), "kept_layer", "numbers")
+    versions = [spark.read.parquet(str(p)).count() for p in (tmp_path / "lake/kept_layer/numbers").iterdir()]
+    assert sorted(versions) == [1, 3, 4]
+    assert stored.count() == lake.table("kept_layer", "numbers").count() == 4
+
+
 def test_a_defined_view_follows_its_table_and_gives_way_to_one(spark, tmp_path):
     lake = Lake(spark, root=str(tmp_path))
     lake.publish(spark.range(2).selectExpr("id", "id * 2 AS x"), "gold", "base")
