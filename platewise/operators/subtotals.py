@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.measures import money_sum
+from platewise.operators.snapshots import by_key
 
 GROUPS = ("restaurant_city", "restaurant_type", "restaurant_name")
 # The columns that each level groups by.
@@ -17,11 +18,11 @@ LEVELS = {
 def revenue_subtotals(orders_enriched: DataFrame) -> DataFrame:
     """Orders, distinct members and revenue per group of each level.
 
-    Orders are added up per restaurant and member first; the levels are then made
-    from these rows in one pass.  A column that a level doesn't group by is null,
+    Orders are dealt out by member and added up per restaurant and member first; the
+    levels are then made from these rows in one pass.  A column that a level doesn't group by is null,
     which ``level`` tells from an unknown value.
     """
-    bought = orders_enriched.groupBy(*GROUPS, "member_id").agg(
+    bought = by_key(orders_enriched, ["member_id"]).groupBy(*GROUPS, "member_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_order").alias("revenue"))
     # GROUPING_ID has a bit for each column that a level leaves out, the first column's highest.
     left_out = {sum((name not in used) << (len(GROUPS) - 1 - i) for i, name in enumerate(GROUPS)): level
