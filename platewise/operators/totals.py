@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from platewise.operators.snapshots import MEMBER_TOTALS_KEY
+from platewise.operators.snapshots import MEMBER_TOTALS_KEY, by_key
 
 
 def rebuild_member_totals(orders: DataFrame, lines: DataFrame, members: DataFrame,
@@ -24,13 +24,14 @@ def rebuild_member_totals(orders: DataFrame, lines: DataFrame, members: DataFram
     ``orders`` and ``lines`` are the current (deduplicated) exports and
     ``members`` holds one row per member id.
     """
-    line_counts = (lines.where(F.col("order_id").isNotNull())
+    line_counts = (by_key(lines.where(F.col("order_id").isNotNull()), ["order_id"])
                    .groupBy("order_id").agg(F.count(F.lit(1)).alias("lines")))
     rates = restaurants.select(F.col("id").alias("restaurant_id"), "income_persentage")
     placed = (orders.where(F.col("member_id").isNotNull() & F.col("order_date").isNotNull())
               .join(line_counts, "order_id", "left")
               .join(rates, "restaurant_id", "left"))
-    monthly = placed.groupBy(
+    # A member has few orders a month, so adding them up before the shuffle would save little.
+    monthly = by_key(placed, ["member_id"]).groupBy(
         "member_id",
         F.year("order_date").alias("year"),
         F.month("order_date").alias("month"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions import csvtext
 from platewise.functions.timeofday import pad_time_of_day
-from platewise.operators import enrich, gold, marts, quality, reports, snapshots, totals as member_totals, upsert
+from platewise.operators import enrich, gold, marts, quality, reports, snapshots, subtotals, totals as member_totals, upsert
 from platewise.operators.conform import conform_meals
 
 TOTALS_SCHEMA = ("member_id bigint, first_name string, surname string, sex string, email string, city string, "
@@ -256,3 +256,35 @@ def test_distinct_keys_are_spread_over_all_partitions(spark):
     repeated = quality.key_violations(rows, "numbers")
     assert repeated.count() == 500
     assert repeated.rdd.getNumPartitions() == partitions
+
+
+def member_exchanges(df):
+    """The keys of each shuffle by member."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    keys = [line.split("hashpartitioning(")[1].split(")")[0] for line in plan.splitlines() if "hashpartitioning(" in line]
+    return [[k.split("#")[0].strip() for k in key.split(",")[:-1]] for key in keys if "member_id#" in key]
+
+
+def test_subtotals_deal_out_orders_by_member(spark):
+    orders = spark.createDataFrame([("Rome", "Thai", "A", 1, D("2.00")), ("Rome", "Thai", "B", 1, D("3.00"))],
+                                   "restaurant_city string, restaurant_type string, restaurant_name string, "
+                                   "member_id long, total_order decimal(18,2)")
+    result = subtotals.revenue_subtotals(orders)
+    assert ["member_id"] in member_exchanges(result)
+    assert [*subtotals.GROUPS, "member_id"] not in member_exchanges(result)
+    rows = {(r.level, r.restaurant_name): (r.total_orders, r.num_members, r.total_revenue) for r in result.collect()}
+    assert rows["all", None] == rows["city", None] == (2, 1, D("5.00")) and rows["restaurant", "A"] == (1, 1, D("2.00"))
+
+
+def test_rebuilt_totals_shuffle_orders_by_member_only(spark):
+    orders = spark.createDataFrame([(1, dt.date(2025, 7, 1), 5, 1, D("2.00")), (2, dt.date(2025, 7, 9), 5, 1, D("3.00"))],
+                                   "order_id long, order_date date, member_id long, restaurant_id long, total_order decimal(18,2)")
+    lines = spark.createDataFrame([(1,), (1,), (2,), (None,)], "order_id long")
+    members = spark.createDataFrame([(5, "Ann", "Lee", "F", "a@x", 1, D("4.00"))], "member_id long, first_name string, "
+                                    "surname string, sex string, email string, city_id long, monthly_budget decimal(18,2)")
+    result = member_totals.rebuild_member_totals(
+        orders, lines, members, spark.createDataFrame([(1, "Rome")], "id long, city string"),
+        spark.createDataFrame([(1, D("0.1"))], "id long, income_persentage decimal(9,6)"))
+    assert all(keys == ["member_id"] for keys in member_exchanges(result))
+    row, = result.collect()
+    assert (row.order_count, row.meals_count, row.total_expense, row.balance) == (2, 3, D("5.00"), D("-1.00"))
