@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.measures import money_sum
+from platewise.operators.snapshots import by_key
 
 
 def _share(part: str, whole: Column) -> Column:
@@ -45,13 +46,18 @@ def meals_ordered_together(lines: DataFrame, meals: DataFrame, companions: int =
     """For each meal, the meals most often found in the same order.
 
     Pairs are formed within single orders, which are small, and counted before
-    they are ranked; each meal then has at most one row per other meal.
+    they are ranked; each meal then has at most one row per other meal.  Orders
+    are dealt out first, so that a task holds the pairs of its share of them only.
     """
     known = lines.join(meals.select(F.col("id").alias("meal_id")).distinct(), "meal_id", "left_semi")
-    bought = known.where(F.col("order_id").isNotNull()).select("order_id", "meal_id").distinct()
+    bought = by_key(known.where(F.col("order_id").isNotNull()).select("order_id", "meal_id").distinct(), ["order_id"])
     others = bought.withColumnRenamed("meal_id", "companion_id")
-    pairs = (bought.join(others, "order_id").where(F.col("meal_id") != F.col("companion_id"))
-             .groupBy("meal_id", "companion_id").agg(F.count(F.lit(1)).alias("orders_together")))
+    # A pair is counted once, smaller id first, and then listed for both meals.
+    counted = (bought.join(others, "order_id").where(F.col("meal_id") < F.col("companion_id"))
+               .groupBy("meal_id", "companion_id").agg(F.count(F.lit(1)).alias("orders_together")))
+    pairs = counted.select(F.inline(F.array(
+        F.struct("meal_id", "companion_id", "orders_together"),
+        F.struct(F.col("companion_id").alias("meal_id"), F.col("meal_id").alias("companion_id"), "orders_together"))))
     best_first = Window.partitionBy("meal_id").orderBy(F.col("orders_together").desc(), "companion_id")
     top = pairs.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= companions)
     orders = bought.groupBy("meal_id").agg(F.count(F.lit(1)).alias("orders"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions import csvtext
 from platewise.functions.timeofday import pad_time_of_day
-from platewise.operators import enrich, gold, marts, quality, reports, snapshots, subtotals, totals as member_totals, upsert
+from platewise.operators import enrich, gold, marts, patterns, quality, reports, snapshots, subtotals, totals as member_totals, upsert
 from platewise.operators.conform import conform_meals
 
 TOTALS_SCHEMA = ("member_id bigint, first_name string, surname string, sex string, email string, city string, "
@@ -288,3 +288,13 @@ def test_rebuilt_totals_shuffle_orders_by_member_only(spark):
     assert all(keys == ["member_id"] for keys in member_exchanges(result))
     row, = result.collect()
     assert (row.order_count, row.meals_count, row.total_expense, row.balance) == (2, 3, D("5.00"), D("-1.00"))
+
+
+def test_orders_are_dealt_out_before_their_meals_are_paired(spark):
+    lines = spark.createDataFrame([(1, 5), (1, 6), (1, 6), (1, 7), (2, 6), (2, 5), (3, 5), (3, 99), (None, 5), (None, 7)],
+                                  "order_id long, meal_id long")
+    result = patterns.meals_ordered_together(lines, spark.createDataFrame([(5,), (6,), (7,)], "id long"), companions=1)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert dealt and all("hashpartitioning(order_id#" in line for line in dealt)
+    assert sorted(tuple(row) for row in result.collect()) == [(5, 1, 6, 2, 2 / 3), (6, 1, 5, 2, 1.0), (7, 1, 5, 1, 1.0)]
