@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import random
 
@@ -51,6 +52,34 @@ def test_long_run_without_a_space(vocabulary, library, letters):
     assert ids(vocabulary.encode([text])[0]) == library.encode_ordinary(text)
 
 
+def test_short_and_long_words_merge_alike(vocabulary, library, monkeypatch):
+    made = random.Random(7)
+    words = ["".join(made.choices("aeinrst\u00e9\u4e2d", k=made.randint(1, 60))).encode() for _ in range(3000)]
+    expected = [library.encode_ordinary(word.decode()) for word in words]
+    for longest in (0, bpe.LONGEST_ROW, 200):
+        monkeypatch.setattr(bpe, "LONGEST_ROW", longest)
+        assert [ids(found) for found in vocabulary.merged(words)] == expected
+
+
+def test_words_of_usual_length_merge_without_a_queue(vocabulary, library, monkeypatch):
+    """A queue takes time for every pair; only long words need one."""
+    monkeypatch.setattr(bpe, "RankQueue", None)
+    words = ["zxqv", "unbelievablyness", "\u4e2d\u00e9zq"]
+    assert [ids(found) for found in vocabulary.merged([w.encode() for w in words])] == library.encode_ordinary_batch(words)
+
+
+@pytest.mark.parametrize("missing", [b"", b"q"])
+def test_rank_file_with_gaps(tmp_path, missing):
+    """Ranks may leave numbers out, and a byte that only occurs in pairs needs no token of its own."""
+    tokens = [bytes([i]) for i in range(256)] + [b"qu", b"ee", b"quee", b"en", b"queen"]
+    ranks = {token: 3 * i for i, token in enumerate(tokens) if token != missing}
+    (tmp_path / "ranks").write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(t), r) for t, r in ranks.items()))
+    vocabulary = bpe.Vocabulary(str(tmp_path / "ranks"))
+    library = tiktoken.Encoding("gaps", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    texts = ["queen", "a queue seen", "queequeen", "een" * 30]
+    assert [ids(found) for found in vocabulary.encode(texts)] == library.encode_ordinary_batch(texts)
+
+
 def test_long_text_is_cut_between_tokens(vocabulary, library, monkeypatch):
     monkeypatch.setattr(bpe, "BLOCK", 50)
     text = "It's  far \n to   the 1234 hills, isn't it?  " * 40
@@ -83,3 +112,21 @@ def test_query(spark, tmp_path, library):
         assert found[doc].n_tokens == len(expected)
         assert found[doc].ids_sha256 == hashlib.sha256(np.array(expected, "<u4").tobytes()).hexdigest()
         assert found[doc].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+
+
+def test_query_encodes_each_text_once(spark, tmp_path, monkeypatch):
+    log = tmp_path / "log"
+
+    class Logged:
+        def encode(self, texts):
+            with open(log, "a") as lines:
+                lines.writelines(f"{text}\n" for text in texts)
+            return [b"" for _ in texts]
+
+        def decode(self, ids):
+            return ids
+
+    monkeypatch.setattr(bpe, "vocabulary", lambda path: Logged())
+    spark.createDataFrame([(1, "one"), (2, "two")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert len(queries.encoded_texts(spark, str(tmp_path)).collect()) == 2
+    assert sorted(log.read_text().split()) == ["one", "two"]
